@@ -19,6 +19,7 @@ makes the same rules callable from SQL as a vectorized (Arrow) function.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -141,8 +142,6 @@ def register_pinyin(
     once to each executor as a broadcast variable; strings are converted in
     Arrow batches by a vectorized function.
     """
-    import pandas as pd
-
     first = F.try_element_at(F.col("readings"), F.lit(1))
     pairs = readings.where((F.length("ch") == 1) & (F.size("readings") > 0) & first.isNotNull()).select(
         "ch", first.alias("reading")

@@ -310,23 +310,13 @@ def observed_word_hits(cat_words: DataFrame, items: DataFrame, lengths: Sequence
     (category, substring) item counts are then joined to the words by equality,
     so no word is compared with any item directly.
     """
+    def substrings(n: int):
+        starts = F.sequence(F.lit(1), F.greatest(F.col("han_len").cast("int") - n + 1, F.lit(1)))
+        return F.transform(starts, lambda i: F.col("clean_name").substr(i, F.lit(n)))
+
     grams = items.where(F.col("han_len") >= min(lengths)).select(
         "goods_category",
-        F.explode(
-            F.array_distinct(
-                F.flatten(
-                    F.array(
-                        *[
-                            F.transform(
-                                F.sequence(F.lit(1), F.greatest(F.col("han_len").cast("int") - n + 1, F.lit(1))),
-                                lambda i, n=n: F.col("clean_name").substr(i, F.lit(n)),
-                            )
-                            for n in lengths
-                        ]
-                    )
-                )
-            )
-        ).alias("name"),
+        F.explode(F.array_distinct(F.flatten(F.array(*[substrings(n) for n in lengths])))).alias("name"),
     ).where(F.length("name") >= min(lengths))
     hits = grams.groupBy("goods_category", "name").agg(F.count(F.lit(1)).alias("hits"))
     return cat_words.join(hits, ["goods_category", "name"], "left").select(
