@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from zilex import settings
 from zilex.operators import catalog, frequency
 from zilex.session import fresh_dir
-from zilex.sources import files, tables
+from zilex.sources import files, fs, tables
 from zilex.sources.tables import FREQUENCY, NAME_COUNTS, SNAPSHOT, extended
 
 
@@ -258,3 +258,47 @@ def catalog_quality_report_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def duplicate_items_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     return catalog.duplicate_items(tables.read_goods(spark, sf_dir))
+
+
+# ------------------------------------------------------- incremental extract
+
+CHANGED_ITEMS = "goods_id long, item_name string, goods_category long, change_time timestamp"
+
+
+def extract_window(spark: SparkSession, goods: DataFrame, out_root: str, until: str, start: str) -> str | None:
+    """Extract the items changed since the last recorded window end (or ``start``)
+    up to ``until``, then record ``until`` as the new end.
+
+    The window's folder is written before the end is recorded, so a run stopped
+    in between redoes the same window (replacing its folder) and a later run
+    starts where the last finished one ended: no item is lost or repeated.
+    """
+    marker = f"{out_root}/_window_end"
+    since = fs.read_marker(spark, marker) or start
+    if since >= until:
+        return None
+    folder = f"{out_root}/window={since.replace(' ', 'T').replace(':', '')}"
+    files.write_json(catalog.changed_items(goods, since, until), folder)
+    fs.write_marker(spark, marker, until)
+    return folder
+
+
+def incremental_extract_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Move the changed-items snapshot forward one calendar year at a time.
+
+    The years span the goods table's change times (one small aggregate); each
+    year is one window of :func:`extract_window`, and the result is every window
+    written so far, so each goods_id appears once.
+    """
+    from zilex.plans.lexicon_jobs import _code_key
+    from zilex.session import input_key, work_dir
+
+    goods = tables.read_goods(spark, sf_dir)
+    out_root = work_dir(spark, "incremental_extract", input_key(tables.table_path(sf_dir, "goods")) + "-" + _code_key())
+    bounds = catalog.catalog_items(goods).agg(
+        F.min(catalog.change_time()).alias("lo"), F.max(catalog.change_time()).alias("hi")
+    ).first()
+    if bounds["lo"] is not None:
+        for year in range(bounds["lo"].year, bounds["hi"].year + 1):
+            extract_window(spark, goods, out_root, f"{year + 1}-01-01 00:00:00", f"{bounds['lo'].year}-01-01 00:00:00")
+    return files.read_json(spark, f"{out_root}/window=*", CHANGED_ITEMS) if fs.exists(spark, f"{out_root}/_window_end") else spark.createDataFrame([], CHANGED_ITEMS)

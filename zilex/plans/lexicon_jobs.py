@@ -12,6 +12,7 @@ Folders of a build::
     words/goods_category=c/name_len=n/       words; c = 0 global
     index/goods-category/batch=00-global/    bulk NDJSON: global documents
     index/goods-category/batch=01-category/  bulk NDJSON: category documents, resolved
+    docs/                             the documents the index holds afterwards
 """
 
 from __future__ import annotations
@@ -72,6 +73,10 @@ class Build:
     def index(self) -> str:
         return f"{self.root}/index"
 
+    @property
+    def docs(self) -> str:
+        return f"{self.root}/docs"
+
 
 def build_for(spark: SparkSession, sf_dir: str, **params) -> Build:
     """The build folder for the tables in ``sf_dir`` and the given parameters."""
@@ -184,6 +189,15 @@ def final_documents(spark: SparkSession, b: Build, readings: DataFrame) -> DataF
     return publish.resolve_documents(read_words(spark, b), word_lookup(spark, b, readings), max(b.lengths))
 
 
+def ensure_docs(spark: SparkSession, b: Build, readings: DataFrame) -> None:
+    """Write the documents the index holds after the build, for its consumers."""
+    _run_once(spark, b.docs, lambda: files.write_json(final_documents(spark, b, readings), b.docs))
+
+
+def read_docs(spark: SparkSession, b: Build) -> DataFrame:
+    return files.read_json(spark, b.docs, tables.DOCUMENT)
+
+
 def run_build(spark: SparkSession, sf_dir: str, **params) -> Build:
     """Run (or resume) every step of the build over the tables in ``sf_dir``."""
     b = build_for(spark, sf_dir, **params)
@@ -193,6 +207,7 @@ def run_build(spark: SparkSession, sf_dir: str, **params) -> Build:
     ensure_frequency(spark, b)
     ensure_words(spark, b)
     ensure_index(spark, b, readings)
+    ensure_docs(spark, b, readings)
     return b
 
 
@@ -201,8 +216,7 @@ def run_build(spark: SparkSession, sf_dir: str, **params) -> Build:
 
 def lexicon_build_all_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The whole build from goods to the word index; returns the index's documents."""
-    b = run_build(spark, sf_dir)
-    return final_documents(spark, b, tables.read_readings(spark, sf_dir))
+    return read_docs(spark, run_build(spark, sf_dir))
 
 
 def global_words_job(spark: SparkSession, sf_dir: str, lengths: Sequence[int] = settings.LENGTHS) -> DataFrame:

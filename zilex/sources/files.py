@@ -13,6 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Timestamps keep their microseconds in JSON text.
+TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
 
 def write_json(
     df: DataFrame,
@@ -33,7 +36,11 @@ def write_json(
     if sort_within:
         keys = [*partition_by, *sort_within]
         out = out.sortWithinPartitions(*keys)
-    writer = out.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer = (
+        out.write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
+        .option("timestampFormat", TIMESTAMP_FORMAT)
+    )
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.json(path)
@@ -41,7 +48,7 @@ def write_json(
 
 def read_json(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a JSON Lines folder (partitioned or not) with a declared schema."""
-    return spark.read.schema(schema).json(path)
+    return spark.read.schema(schema).option("timestampFormat", TIMESTAMP_FORMAT).json(path)
 
 
 def read_json_inferred(spark: SparkSession, path: str) -> DataFrame:
