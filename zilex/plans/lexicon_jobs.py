@@ -8,11 +8,13 @@ stopped and ends in the same state; no step appends, so nothing is duplicated.
 Folders of a build::
 
     snapshot/                         item_name, goods_category (JSON Lines)
-    frequency/goods_category=c/position=p/   top characters; c = 0 global, p = 0 any
-    words/goods_category=c/name_len=n/       words; c = 0 global
-    index/goods-category/batch=00-global/    bulk NDJSON: global documents
-    index/goods-category/batch=01-category/  bulk NDJSON: category documents, resolved
-    docs/                             the documents the index holds afterwards
+    frequency/goods_category=c/position=p/   top characters (JSON Lines); c = 0 global, p = 0 any
+    words/goods_category=c/name_len=n/       words (Parquet); c = 0 global
+
+The snapshot and frequency tables are small exchange files; the word table and
+the index hold up to k⁴ rows per scope and use Parquet.
+    index/goods-category/batch=00-global/    global documents
+    index/goods-category/batch=01-category/  category documents, resolved
 """
 
 from __future__ import annotations
@@ -73,9 +75,6 @@ class Build:
     def index(self) -> str:
         return f"{self.root}/index"
 
-    @property
-    def docs(self) -> str:
-        return f"{self.root}/docs"
 
 
 def build_for(spark: SparkSession, sf_dir: str, **params) -> Build:
@@ -145,14 +144,14 @@ def all_words(spark: SparkSession, b: Build) -> DataFrame:
 def ensure_words(spark: SparkSession, b: Build) -> None:
     def step():
         out = all_words(spark, b).select("name", "counts", "goods_category", "name_len")
-        files.write_json(out, b.words, partition_by=["goods_category", "name_len"])
+        files.write_parquet(out, b.words, partition_by=["goods_category", "name_len"])
 
     _run_once(spark, b.words, step)
 
 
 def read_words(spark: SparkSession, b: Build) -> DataFrame:
     """Every word of the build with its scope, read with a declared schema."""
-    return files.read_json(spark, b.words, WORDS).select("goods_category", "name", "counts", "name_len")
+    return files.read_parquet(spark, b.words, WORDS).select("goods_category", "name", "counts", "name_len")
 
 
 def word_lookup(spark: SparkSession, b: Build, readings: DataFrame) -> DataFrame:
@@ -185,17 +184,23 @@ def ensure_index(spark: SparkSession, b: Build, readings: DataFrame) -> None:
 
 
 def final_documents(spark: SparkSession, b: Build, readings: DataFrame) -> DataFrame:
-    """The documents the index holds after the build, resolved per word row."""
-    return publish.resolve_documents(read_words(spark, b), word_lookup(spark, b, readings), max(b.lengths))
-
-
-def ensure_docs(spark: SparkSession, b: Build, readings: DataFrame) -> None:
-    """Write the documents the index holds after the build, for its consumers."""
-    _run_once(spark, b.docs, lambda: files.write_json(final_documents(spark, b, readings), b.docs))
-
+    """The documents the index holds after the build.
 
-def read_docs(spark: SparkSession, b: Build) -> DataFrame:
-    return files.read_json(spark, b.docs, tables.DOCUMENT)
+    Every category document survives (they were resolved before writing); a
+    global document survives when no category makes the same word, which each
+    row checks with the broadcast scope masks. Nothing is shuffled.
+    """
+    cats = search_index.read_batch(spark, b.index, CATEGORY_BATCH)
+    glob = search_index.read_batch(spark, b.index, GLOBAL_BATCH)
+    lookup = word_lookup(spark, b, readings)
+    as_words = glob.select(
+        F.col("goodsCategory").alias("goods_category"), "name", "counts", F.col("nameLen").alias("name_len"), "pinYin"
+    )
+    marked = publish.with_producers(as_words, lookup, max(b.lengths))
+    kept = marked.where(publish.survives()).select(
+        "name", "counts", F.col("goods_category").alias("goodsCategory"), F.col("name_len").alias("nameLen"), "pinYin"
+    )
+    return cats.unionByName(kept)
 
 
 def run_build(spark: SparkSession, sf_dir: str, **params) -> Build:
@@ -207,7 +212,6 @@ def run_build(spark: SparkSession, sf_dir: str, **params) -> Build:
     ensure_frequency(spark, b)
     ensure_words(spark, b)
     ensure_index(spark, b, readings)
-    ensure_docs(spark, b, readings)
     return b
 
 
@@ -216,7 +220,8 @@ def run_build(spark: SparkSession, sf_dir: str, **params) -> Build:
 
 def lexicon_build_all_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The whole build from goods to the word index; returns the index's documents."""
-    return read_docs(spark, run_build(spark, sf_dir))
+    b = run_build(spark, sf_dir)
+    return final_documents(spark, b, tables.read_readings(spark, sf_dir))
 
 
 def global_words_job(spark: SparkSession, sf_dir: str, lengths: Sequence[int] = settings.LENGTHS) -> DataFrame:
@@ -296,7 +301,9 @@ def word_slice_lookup_job(spark: SparkSession, sf_dir: str, category: int = 7, l
 
 
 def word_slice(spark: SparkSession, words_root: str, category: int, length: int) -> DataFrame:
-    return files.read_slice(spark, words_root, WORDS, goods_category=category, name_len=length).select("name", "counts")
+    return files.read_slice(spark, words_root, WORDS, fmt="parquet", goods_category=category, name_len=length).select(
+        "name", "counts"
+    )
 
 
 def slice_row_counts_job(
@@ -362,7 +369,7 @@ def publish_global_words_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     lookup = publish.char_lookup(glob, readings, None, max(b.lengths))
     root = fresh_dir(spark, "publish_global_words")
     for n in b.lengths:
-        slice_df = files.read_slice(spark, b.words, WORDS, goods_category=settings.GLOBAL_SCOPE, name_len=n)
+        slice_df = files.read_slice(spark, b.words, WORDS, fmt="parquet", goods_category=settings.GLOBAL_SCOPE, name_len=n)
         if slice_df.isEmpty():
             continue
         docs = publish.resolve_documents(slice_df, lookup, max(b.lengths))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from zilex.plans import lexicon_jobs
 from zilex.session import input_key, work_dir
-from zilex.sources import tables
+from zilex.sources import files, fs, tables
 from zilex.streaming import jobs
 
 
@@ -47,8 +47,15 @@ def streaming_catalog_extract_job(spark: SparkSession, sf_dir: str) -> DataFrame
 
 
 def streaming_index_upsert_job(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the build's documents, as they land in its documents folder, to the stored index."""
-    b = lexicon_jobs.run_build(spark, sf_dir)
+    """Apply the build's documents, as they land in a folder, to the stored index.
+
+    The build's documents are first exported as JSON files into a landing
+    folder (the stream's source); the stream then upserts them batch by batch.
+    """
+    docs = lexicon_jobs.lexicon_build_all_job(spark, sf_dir)
     checkpoint, state = _dirs(spark, sf_dir, "index_upsert", "lexicon_index")
+    landing = state + "-landing"
+    if not fs.is_complete(spark, landing):
+        files.write_json(docs, landing)
     stored = tables.read_lexicon_index(spark, sf_dir)
-    return jobs.streaming_index_upsert(spark, b.docs, stored, checkpoint, f"{state}-{b.root.rsplit('/', 1)[-1]}")
+    return jobs.streaming_index_upsert(spark, landing, stored, checkpoint, state)

@@ -60,9 +60,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def work_root(spark: SparkSession) -> str:
+    """Where jobs keep their outputs: ``spark.zilex.work.dir`` when set, else a
+    folder inside the shared checkpoint folder."""
+    configured = spark.conf.get("spark.zilex.work.dir", None)
+    if configured:
+        checkpoint_root(spark)
+        return configured.rstrip("/")
+    return f"{checkpoint_root(spark)}/{WORK_SUBDIR}"
+
+
 def work_dir(spark: SparkSession, *parts: str) -> str:
-    """A folder under the shared work root, e.g. ``work_dir(spark, 'lexicon', key)``."""
-    return "/".join([checkpoint_root(spark), WORK_SUBDIR, *parts])
+    """A folder under the work root, e.g. ``work_dir(spark, 'lexicon', key)``."""
+    return "/".join([work_root(spark), *parts])
 
 
 def fresh_dir(spark: SparkSession, *parts: str) -> str:

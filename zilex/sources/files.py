@@ -56,19 +56,33 @@ def read_json_inferred(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.json(path)
 
 
-def read_slice(spark: SparkSession, root: str, schema: T.StructType, **keys: int) -> DataFrame:
-    """Read only the requested slice of a partitioned folder.
+def read_slice(spark: SparkSession, root: str, schema: T.StructType, fmt: str = "json", **keys: int) -> DataFrame:
+    """Read only the requested slice of a partitioned folder (JSON or Parquet).
 
     The equality filters on partition columns prune every other sub-folder at
     planning time, so the job lists and reads just the one slice; an empty or
     missing slice reads as zero rows with the schema's columns.
     """
-    df = read_json(spark, root, schema)
+    df = read_json(spark, root, schema) if fmt == "json" else read_parquet(spark, root, schema)
     for column, value in keys.items():
         df = df.where(F.col(column) == F.lit(value).cast(schema[column].dataType))
     return df
 
 
+def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Replace the folder at ``path`` with ``df`` as Parquet (for the build's own
+    intermediate tables: columnar, compressed, and read back column by column)."""
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+
+
+def read_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a Parquet folder (partitioned or not) with a declared schema."""
+    return spark.read.schema(schema).parquet(path)
+
+
 def write_text_lines(df: DataFrame, path: str, column: str) -> None:
     """Replace the folder at ``path`` with one line per row of ``column``."""
     df.select(F.col(column).alias("value")).write.mode("overwrite").text(path)

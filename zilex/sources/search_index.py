@@ -1,12 +1,16 @@
-"""The word index sink: documents keyed by id, written as bulk-index requests.
-
-A write is a batch of NDJSON pairs, an action line then the document line, the
-request body a search index's bulk endpoint takes. Batches go to a folder
-(``<root>/<index>/batch=<name>``), one per publish step; a batch folder is
-replaced when its step reruns, so replaying a step leaves the same keyed state,
-and documents are never deleted. :func:`index_state` replays the batches in name
-order and keeps the last document per id. :func:`post_bulk` sends the same
-request bodies to a live index over HTTP, partition by partition.
+"""The word index sink: documents keyed by id.
+
+Three ways to deliver documents:
+
+* a folder index: each publish step writes one batch of documents
+  (``<root>/<index>/batch=<name>``, Parquet); a batch is replaced when its step
+  reruns, so replaying a step leaves the same keyed state, and documents are
+  never deleted. :func:`index_state` replays the batches in name order and keeps
+  the last document per id;
+* bulk request files: NDJSON pairs, an action line then the document line, the
+  body a search index's bulk endpoint takes (:func:`write_bulk_files`);
+* a live index: :func:`post_bulk` sends those bodies over HTTP, partition by
+  partition.
 """
 
 from __future__ import annotations
@@ -18,6 +22,7 @@ from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from zilex import settings
 from zilex.sources.tables import DOCUMENT
@@ -44,18 +49,22 @@ def batch_path(root: str, batch: str, index: str = settings.INDEX_NAME) -> str:
 
 
 def write_batch(docs: DataFrame, root: str, batch: str, index: str = settings.INDEX_NAME) -> None:
-    """Index ``docs`` as one batch. The caller resolves ids first, so that no id
-    occurs twice within a batch and task order cannot decide the outcome."""
-    write_bulk_files(bulk_pairs(docs, index), batch_path(root, batch, index))
+    """Index ``docs`` as one batch of the folder index (Parquet documents keyed by
+    ``name``). The caller resolves ids first, so that no id occurs twice within a
+    batch and task order cannot decide the outcome. Rewriting a batch replaces it."""
+    docs.select(*DOC_FIELDS).write.mode("overwrite").parquet(batch_path(root, batch, index))
+
+
+def read_batch(spark: SparkSession, root: str, batch: str, index: str = settings.INDEX_NAME) -> DataFrame:
+    return spark.read.schema(DOCUMENT).parquet(batch_path(root, batch, index))
 
 
 def index_state(spark: SparkSession, root: str, index: str = settings.INDEX_NAME) -> DataFrame:
     """The documents the index holds after replaying every batch in name order."""
-    lines = spark.read.text(f"{root.rstrip('/')}/{index}")
-    docs = lines.where(F.get_json_object("value", "$.index").isNull()).select(
-        F.col("batch").cast("string").alias("batch"), F.from_json("value", DOCUMENT).alias("d")
-    )
-    latest = docs.groupBy(F.col("d.name").alias("_id")).agg(F.max_by(F.col("d"), F.col("batch")).alias("d"))
+    schema = T.StructType([*DOCUMENT.fields, T.StructField("batch", T.StringType())])
+    docs = spark.read.schema(schema).parquet(f"{root.rstrip('/')}/{index}")
+    doc = F.struct(*[F.col(c) for c in DOC_FIELDS])
+    latest = docs.groupBy("name").agg(F.max_by(doc, F.col("batch")).alias("d"))
     return latest.select(*[F.col(f"d.{c}").alias(c) for c in DOC_FIELDS])
 
 
