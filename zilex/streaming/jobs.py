@@ -98,16 +98,24 @@ def dictionary_token_counts_stream(lines: DataFrame) -> DataFrame:
     return dictionary.token_counts(lines)
 
 
-def streaming_char_counts(spark: SparkSession, source: str, pattern: str | None, checkpoint: str, sink: str) -> DataFrame:
-    goods = read_stream(spark, source, GOODS, pattern)
+def streaming_char_counts(
+    spark: SparkSession, source: str, pattern: str | None, checkpoint: str, sink: str, files_per_batch: int | None = None
+) -> DataFrame:
+    goods = read_stream(spark, source, GOODS, pattern, files_per_batch=files_per_batch)
     run_until_caught_up(char_counts_stream(goods), checkpoint, replace_with(sink), "complete")
     return files.read_json(spark, sink, NAME_COUNTS)
 
 
 def streaming_top_chars_by_category(
-    spark: SparkSession, source: str, pattern: str | None, checkpoint: str, sink: str, k: int = settings.TOP_K
+    spark: SparkSession,
+    source: str,
+    pattern: str | None,
+    checkpoint: str,
+    sink: str,
+    k: int = settings.TOP_K,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
-    goods = read_stream(spark, source, GOODS, pattern)
+    goods = read_stream(spark, source, GOODS, pattern, files_per_batch=files_per_batch)
 
     def rank(counts: DataFrame) -> DataFrame:
         return frequency.top_k(counts, ["goods_category"], k)
@@ -117,16 +125,18 @@ def streaming_top_chars_by_category(
     return files.read_json(spark, sink, schema).select("goods_category", "name", "counts")
 
 
-def streaming_daily_char_counts(spark: SparkSession, source: str, pattern: str | None, checkpoint: str, sink: str) -> DataFrame:
-    goods = read_stream(spark, source, GOODS, pattern)
+def streaming_daily_char_counts(
+    spark: SparkSession, source: str, pattern: str | None, checkpoint: str, sink: str, files_per_batch: int | None = None
+) -> DataFrame:
+    goods = read_stream(spark, source, GOODS, pattern, files_per_batch=files_per_batch)
     run_until_caught_up(daily_char_counts_stream(goods), checkpoint, replace_with(sink), "complete")
     return files.read_json(spark, sink, "day date, name string, counts long")
 
 
 def streaming_dictionary_token_counts(
-    spark: SparkSession, source: str, pattern: str | None, checkpoint: str, sink: str
+    spark: SparkSession, source: str, pattern: str | None, checkpoint: str, sink: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    lines = read_stream(spark, source, DICT_LINES, pattern)
+    lines = read_stream(spark, source, DICT_LINES, pattern, files_per_batch=files_per_batch)
     run_until_caught_up(dictionary_token_counts_stream(lines), checkpoint, replace_with(sink), "complete")
     return files.read_json(spark, sink, NAME_COUNTS)
 
@@ -135,7 +145,13 @@ def streaming_dictionary_token_counts(
 
 
 def streaming_catalog_extract(
-    spark: SparkSession, source: str, pattern: str | None, checkpoint: str, sink: str, dict_type: str = settings.DICT_TYPE
+    spark: SparkSession,
+    source: str,
+    pattern: str | None,
+    checkpoint: str,
+    sink: str,
+    dict_type: str = settings.DICT_TYPE,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Append catalogue items to the snapshot folder as goods rows arrive.
 
@@ -143,7 +159,7 @@ def streaming_catalog_extract(
     rewrites an unfinished batch without duplicating rows, and readers of the
     folder see committed batches only.
     """
-    goods = read_stream(spark, source, GOODS, pattern)
+    goods = read_stream(spark, source, GOODS, pattern, files_per_batch=files_per_batch)
     query = (
         catalog.snapshot(goods, dict_type)
         .writeStream.format("json")
