@@ -59,7 +59,9 @@ def extend(words: DataFrame, chars: DataFrame, with_pinyin: bool = False) -> Dat
     """Append each character of ``chars`` that a word of the same scope lacks.
 
     ``chars`` is a per-scope list bounded by ``k``; it is broadcast, so this is a
-    map-side join that keeps the word table's partitioning.
+    map-side join that keeps the word table's partitioning. Each word meets only
+    the (at most ``k``) characters of its own scope; when all words share one
+    scope, Spark may plan the same lookup as a loop over the broadcast list.
     """
     c = chars.select(
         F.col("goods_category").alias("_scope"),
