@@ -555,3 +555,17 @@ def polyphonic_top_chars_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     readings = tables.read_readings(spark, sf_dir).select(F.col("ch").alias("name"), "readings")
     joined = top.join(F.broadcast(readings), "name")
     return joined.where(F.size("readings") >= 2).select("goods_category", "name", "counts", "readings")
+
+
+def word_observed_ratio(hits: DataFrame) -> DataFrame:
+    """Per category and length: how many synthesized words occur in at least one
+    item name of the category, out of all its words."""
+    return hits.groupBy("goods_category", F.length("name").cast("long").alias("name_len")).agg(
+        F.count(F.lit(1)).alias("words"),
+        F.sum((F.col("hits") > 0).cast("long")).alias("observed"),
+    ).select("goods_category", "name_len", "words", "observed", (F.col("observed") / F.col("words")).alias("ratio"))
+
+
+def word_observed_ratio_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The share of each category's candidate words that real item names contain."""
+    return word_observed_ratio(observed_word_hits_job(spark, sf_dir))
