@@ -134,3 +134,15 @@ def resolve_documents(words: DataFrame, lookup: DataFrame, max_len: int = max(se
         F.length("name").cast("long").alias("nameLen"),
         F.col("pin_yin").alias("pinYin"),
     )
+
+
+def is_built(name: str = "name", lengths=settings.LENGTHS) -> "F.Column":
+    """The word in ``name`` is made by some scope: its length is one of
+    ``lengths``, its characters are all different, and some scope's lists hold
+    each of its characters at its position (use after :func:`with_producers`)."""
+    chars = F.split(F.col(name), "")
+    return (
+        F.length(name).isin(list(lengths))
+        & (F.size(F.array_distinct(chars)) == F.size(chars))
+        & (F.col("producers") != 0)
+    )

@@ -415,20 +415,62 @@ def build_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return lexicon_build_all_job(spark, sf_dir)
 
 
+def stored_not_built(spark: SparkSession, b: Build, stored: DataFrame, readings: DataFrame) -> DataFrame:
+    """Stored documents whose id the build does not produce.
+
+    Whether a build makes a word follows from the characters' scope masks
+    alone, so each stored row is checked by broadcast lookups: the new
+    documents (up to k⁴ per scope) are never shuffled against the stored index.
+    """
+    lookup = word_lookup(spark, b, readings)
+    cols = stored.columns
+    renamed = stored.select(*[F.col(c).alias(f"_s_{c}") for c in cols], F.col("doc_id").alias("name"))
+    marked = publish.with_producers(renamed, lookup, max(b.lengths))
+    return marked.where(~publish.is_built(lengths=b.lengths)).select(*[F.col(f"_s_{c}").alias(c) for c in cols])
+
+
+def _build_and_stored(spark: SparkSession, sf_dir: str):
+    b = run_build(spark, sf_dir)
+    readings = tables.read_readings(spark, sf_dir)
+    stored = tables.read_lexicon_index(spark, sf_dir)
+    return b, readings, stored
+
+
 def index_upsert_merge_job(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The stored index with the build's documents upserted, written as a new table."""
-    merged = index.upsert_merge(build_documents(spark, sf_dir), tables.read_lexicon_index(spark, sf_dir))
+    """The stored index with the build's documents upserted, written as a new table.
+
+    New documents replace stored ones with the same id; stored documents the
+    build does not produce are kept as they are.
+    """
+    b, readings, stored = _build_and_stored(spark, sf_dir)
+    new = index.as_stored(final_documents(spark, b, readings))
+    kept = stored_not_built(spark, b, stored, readings).select(
+        "doc_id", "name", "counts", "goods_category", "name_len", "pin_yin", F.lit("kept").alias("source")
+    )
     out = fresh_dir(spark, "index_upsert_merge")
-    merged.write.mode("overwrite").parquet(out)
+    new.unionByName(kept).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
 
 def index_change_report_job(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return index.change_report(build_documents(spark, sf_dir), tables.read_lexicon_index(spark, sf_dir))
+    """Each id of the build or the stored index: added, removed, changed or same.
+
+    New documents meet the stored ones in a left join (the stored side is the
+    one Spark can broadcast when small); removed ids come from the scope masks.
+    """
+    b, readings, stored = _build_and_stored(spark, sf_dir)
+    docs = final_documents(spark, b, readings)
+    seen = index.change_report(docs, stored, how="left")
+    removed = stored_not_built(spark, b, stored, readings).select(
+        "doc_id", F.lit("removed").alias("status"), F.col("counts").alias("old_counts"), F.lit(None).cast("long").alias("new_counts")
+    )
+    return seen.unionByName(removed)
 
 
 def index_stale_docs_job(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return index.stale_docs(build_documents(spark, sf_dir), tables.read_lexicon_index(spark, sf_dir))
+    """Stored documents the new build no longer produces."""
+    b, readings, stored = _build_and_stored(spark, sf_dir)
+    return stored_not_built(spark, b, stored, readings).select("doc_id", "goods_category", "name_len", "counts", "indexed_at")
 
 
 def index_state_summary_job(spark: SparkSession, sf_dir: str) -> DataFrame:
