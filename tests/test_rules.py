@@ -163,3 +163,42 @@ def test_char_readings_skip_missing_and_empty(spark):
         [("红", ["hong"]), ("茶", None), ("花", []), ("绿", ["lu:", "lu"])], "ch string, readings array<string>"
     )
     assert rows(char_readings(table, "upper"), "ch", "reading") == [("红", "HONG"), ("绿", "LU:")]
+
+
+def _beam_by_hand(rows, max_len, beam, k, min_count):
+    """Plain-Python beam search over the small catalogue (the reference model)."""
+    import re
+    from collections import Counter
+
+    clean = {}
+    for _gid, name, cat, dtype in rows:
+        if dtype != "100203" or name is None or cat is None or not 1 <= cat <= 45:
+            continue
+        clean.setdefault(cat, []).append(re.sub("[^一-龥]", "", name))
+
+    def top(counter):
+        ranked = sorted(counter.items(), key=lambda kv: (-kv[1], kv[0]))[:k]
+        return [(c, n) for c, n in ranked if c != ""]
+
+    out = set()
+    for cat, names in clean.items():
+        chars = Counter(ch for n in names for ch in (list(n) or [""]))
+        kept = top(chars)
+        for p in range(2, max_len + 1):
+            pos = [(c, n) for c, n in top(Counter(n[p - 1] if len(n) >= p else "" for n in names)) if n >= min_count]
+            cand = [(w + c, s + n) for w, s in kept for c, n in pos if c not in w]
+            cand.sort(key=lambda ws: (-ws[1], ws[0]))
+            kept = cand[:beam]
+            if not kept:
+                break
+            out.update((cat, w, s, len(w)) for w, s in kept)
+    return sorted(out)
+
+
+@pytest.mark.parametrize("beam", [1, 2, 1000])
+def test_beam_matches_plain_model(spark, items, beam):
+    from zilex.plans.lexicon_jobs import category_words_beam
+
+    got = category_words_beam(items, max_len=6, beam=beam, min_count=1)
+    want = _beam_by_hand(SMALL_GOODS, 6, beam, 50, 1)
+    assert rows(got, "goods_category", "name", "counts", "name_len") == want
