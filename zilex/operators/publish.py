@@ -96,16 +96,23 @@ def char_lookup(
 
 def with_producers(words: DataFrame, lookup: DataFrame, max_len: int = max(settings.LENGTHS)) -> DataFrame:
     """Add ``producers`` (the scopes that make each word, as a bit mask) and
-    ``pin_yin`` to ``words`` by one broadcast lookup per character position."""
+    ``pin_yin`` to ``words`` by one broadcast lookup per character position.
+
+    The lookups are keyed by the character's code point, an integer: Spark
+    builds a dense array for such keys, so each lookup is an array access
+    rather than a string hash.
+    """
     out = words
     mask = None
     pys = []
     for i in range(1, max_len + 1):
         lk = F.broadcast(
-            lookup.select(F.col("ch").alias(f"_ch{i}"), F.col("py").alias(f"_py{i}"), F.col(f"m{i}").alias(f"_m{i}"))
+            lookup.select(
+                F.ascii("ch").alias(f"_cp{i}"), F.col("py").alias(f"_py{i}"), F.col(f"m{i}").alias(f"_m{i}")
+            )
         )
         ch = F.col("name").substr(F.lit(i), F.lit(1))
-        out = out.join(lk, ch == F.col(f"_ch{i}"), "left")
+        out = out.join(lk, F.ascii(ch) == F.col(f"_cp{i}"), "left")
         present = F.length("name") >= i
         char_mask = F.coalesce(F.col(f"_m{i}"), F.lit(0).cast("long"))
         mask = char_mask if mask is None else F.when(present, mask.bitwiseAND(char_mask)).otherwise(mask)

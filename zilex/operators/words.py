@@ -30,7 +30,8 @@ WORDS_PER_PARTITION = 2_000_000
 
 def _lists(chars: DataFrame, with_pinyin: bool) -> list[str]:
     cols = ["goods_category", "name", "counts"]
-    return cols + (["pin_yin"] if with_pinyin and "pin_yin" in chars.columns else [])
+    extra = ["pin_yin", "producers"] if with_pinyin else []
+    return cols + [c for c in extra if c in chars.columns]
 
 
 def fanout_partitions(first: DataFrame, steps: dict[int, DataFrame], floor: int) -> int:
@@ -62,12 +63,15 @@ def extend(words: DataFrame, chars: DataFrame, with_pinyin: bool = False) -> Dat
     map-side join that keeps the word table's partitioning. Each word meets only
     the (at most ``k``) characters of its own scope; when all words share one
     scope, Spark may plan the same lookup as a loop over the broadcast list.
+    With ``with_pinyin``, the words' ``pin_yin`` grows by the character's and
+    their ``producers`` mask (when present) is narrowed by the character's.
     """
+    carried = [c for c in ("pin_yin", "producers") if with_pinyin and c in chars.columns and c in words.columns]
     c = chars.select(
         F.col("goods_category").alias("_scope"),
         F.col("name").alias("_ch"),
         F.col("counts").alias("_ch_counts"),
-        *([F.col("pin_yin").alias("_ch_pin_yin")] if with_pinyin else []),
+        *[F.col(x).alias(f"_ch_{x}") for x in carried],
     )
     joined = words.join(
         F.broadcast(c),
@@ -82,8 +86,10 @@ def extend(words: DataFrame, chars: DataFrame, with_pinyin: bool = False) -> Dat
     ]
     if "prefix" in words.columns:
         cols.append("prefix")
-    if with_pinyin:
+    if "pin_yin" in carried:
         cols.append(F.concat("pin_yin", "_ch_pin_yin").alias("pin_yin"))
+    if "producers" in carried:
+        cols.append(F.col("producers").bitwiseAND(F.col("_ch_producers")).alias("producers"))
     return joined.select(*cols)
 
 
@@ -96,10 +102,11 @@ def build_words(
     """Words of every length from ``first`` and the per-step lists in ``steps``.
 
     ``first`` and each ``steps[n]`` hold ``(goods_category, name, counts)`` (plus
-    ``pin_yin`` when ``with_pinyin``); ``steps[n]`` is the list for the n-th
-    character. A scope whose stage is empty gets no longer words. Returns
-    ``(goods_category, name, counts, name_len, prefix[, pin_yin])`` for lengths 2
-    and up, where ``prefix`` is the word's first two characters.
+    ``pin_yin`` and ``producers`` when ``with_pinyin``); ``steps[n]`` is the list
+    for the n-th character. A scope whose stage is empty gets no longer words.
+    Returns ``(goods_category, name, counts, name_len, prefix[, pin_yin,
+    producers])`` for lengths 2 and up, where ``prefix`` is the word's first two
+    characters.
     """
     spark = first.sparkSession
     if partitions is None:

@@ -130,30 +130,58 @@ def top_position_chars_by_category(spark: SparkSession, b: Build) -> DataFrame:
     )
 
 
-def all_words(spark: SparkSession, b: Build) -> DataFrame:
-    """Global (scope 0) and per-category words, generated from the frequency tables."""
+def all_words(spark: SparkSession, b: Build, readings: DataFrame | None = None) -> DataFrame:
+    """Global (scope 0) and per-category words, generated from the frequency tables.
+
+    With ``readings``, every character list also carries each character's
+    reading and its scope mask for its step, so the words come out with their
+    pinyin and their producing scopes (see ``operators.publish``) at no extra
+    pass.
+    """
     glob_first, glob_steps = words.global_word_lists(top_chars_global(spark, b), b.lengths)
     cat_first, cat_steps = words.category_word_lists(
         top_chars_by_category(spark, b), top_position_chars_by_category(spark, b), b.lengths, b.min_count
     )
     first = glob_first.unionByName(cat_first)
     steps = {n: glob_steps[n].unionByName(cat_steps[n]) for n in glob_steps}
-    return words.build_words(first, steps)
+    if readings is None:
+        return words.build_words(first, steps)
+    lookup = F.broadcast(word_lookup(spark, b, readings))
+
+    def annotate(chars: DataFrame, step: int) -> DataFrame:
+        return chars.join(lookup.select(F.col("ch").alias("name"), F.col("py").alias("pin_yin"), F.col(f"m{step}").alias("producers")), "name", "left")
+
+    return words.build_words(annotate(first, 1), {n: annotate(df, n) for n, df in steps.items()}, with_pinyin=True)
+
 
+def ensure_words(spark: SparkSession, b: Build, readings: DataFrame) -> None:
+    """Write the word table: every scope's words with their pinyin and producing scopes."""
 
-def ensure_words(spark: SparkSession, b: Build) -> None:
     def step():
-        out = all_words(spark, b).select("name", "counts", "goods_category", "name_len")
+        cols = ["name", "counts", "goods_category", "name_len", "pin_yin", "producers"]
+        out = all_words(spark, b, readings).select(*cols)
         files.write_parquet(out, b.words, partition_by=["goods_category", "name_len"])
 
     _run_once(spark, b.words, step)
 
 
+def words_ready(spark: SparkSession, sf_dir: str) -> Build:
+    """The build for ``sf_dir`` with its snapshot, frequency tables and words in place."""
+    b = build_for(spark, sf_dir)
+    ensure_snapshot(spark, tables.read_goods(spark, sf_dir), b)
+    ensure_frequency(spark, b)
+    ensure_words(spark, b, tables.read_readings(spark, sf_dir))
+    return b
+
+
 def read_words(spark: SparkSession, b: Build) -> DataFrame:
     """Every word of the build with its scope, read with a declared schema."""
     return files.read_parquet(spark, b.words, WORDS).select("goods_category", "name", "counts", "name_len")
 
 
+WORDS_RESOLVED = tables.extended(WORDS, pin_yin="string", producers="long")
+
+
 def word_lookup(spark: SparkSession, b: Build, readings: DataFrame) -> DataFrame:
     """Per character of any list: reading and scope masks (see ``operators.publish``)."""
     glob = top_chars_global(spark, b)
@@ -165,21 +193,30 @@ def word_lookup(spark: SparkSession, b: Build, readings: DataFrame) -> DataFrame
 
 
 def ensure_index(spark: SparkSession, b: Build, readings: DataFrame) -> None:
-    """Publish global documents, then category documents, as two index batches."""
-    lookup = word_lookup(spark, b, readings)
-    max_len = max(b.lengths)
-    global_path = search_index.batch_path(b.index, GLOBAL_BATCH)
+    """Publish global documents, then category documents, as two index batches.
+
+    The word table already holds each word's pinyin and producing scopes, so
+    this is a filtered projection of it: no lookups, no shuffle.
+    """
+    resolved = files.read_parquet(spark, b.words, WORDS_RESOLVED)
+
+    def as_docs(df: DataFrame) -> DataFrame:
+        return df.select(
+            "name",
+            "counts",
+            F.col("goods_category").alias("goodsCategory"),
+            F.col("name_len").alias("nameLen"),
+            F.col("pin_yin").alias("pinYin"),
+        )
 
     def publish_global():
-        glob = read_words(spark, b).where(F.col("goods_category") == settings.GLOBAL_SCOPE)
-        docs = publish.resolve_documents(glob, lookup.select("ch", "py", *[F.lit(0).cast("long").alias(f"m{i}") for i in range(1, max_len + 1)]), max_len)
-        search_index.write_batch(docs, b.index, GLOBAL_BATCH)
+        search_index.write_batch(as_docs(resolved.where(F.col("goods_category") == settings.GLOBAL_SCOPE)), b.index, GLOBAL_BATCH)
 
     def publish_categories():
-        cats = read_words(spark, b).where(F.col("goods_category") > settings.GLOBAL_SCOPE)
-        search_index.write_batch(publish.resolve_documents(cats, lookup, max_len), b.index, CATEGORY_BATCH)
+        cats = resolved.where(F.col("goods_category") > settings.GLOBAL_SCOPE).where(publish.survives())
+        search_index.write_batch(as_docs(cats), b.index, CATEGORY_BATCH)
 
-    _run_once(spark, global_path, publish_global)
+    _run_once(spark, search_index.batch_path(b.index, GLOBAL_BATCH), publish_global)
     _run_once(spark, search_index.batch_path(b.index, CATEGORY_BATCH), publish_categories)
 
 
@@ -187,20 +224,19 @@ def final_documents(spark: SparkSession, b: Build, readings: DataFrame) -> DataF
     """The documents the index holds after the build.
 
     Every category document survives (they were resolved before writing); a
-    global document survives when no category makes the same word, which each
-    row checks with the broadcast scope masks. Nothing is shuffled.
+    global document survives when no category makes the same word, which the
+    word table records per row. Nothing is shuffled.
     """
     cats = search_index.read_batch(spark, b.index, CATEGORY_BATCH)
-    glob = search_index.read_batch(spark, b.index, GLOBAL_BATCH)
-    lookup = word_lookup(spark, b, readings)
-    as_words = glob.select(
-        F.col("goodsCategory").alias("goods_category"), "name", "counts", F.col("nameLen").alias("name_len"), "pinYin"
-    )
-    marked = publish.with_producers(as_words, lookup, max(b.lengths))
-    kept = marked.where(publish.survives()).select(
-        "name", "counts", F.col("goods_category").alias("goodsCategory"), F.col("name_len").alias("nameLen"), "pinYin"
+    resolved = files.read_parquet(spark, b.words, WORDS_RESOLVED)
+    glob = resolved.where((F.col("goods_category") == settings.GLOBAL_SCOPE) & publish.survives()).select(
+        "name",
+        "counts",
+        F.col("goods_category").alias("goodsCategory"),
+        F.col("name_len").alias("nameLen"),
+        F.col("pin_yin").alias("pinYin"),
     )
-    return cats.unionByName(kept)
+    return cats.unionByName(glob)
 
 
 def run_build(spark: SparkSession, sf_dir: str, **params) -> Build:
@@ -210,7 +246,7 @@ def run_build(spark: SparkSession, sf_dir: str, **params) -> Build:
     readings = tables.read_readings(spark, sf_dir)
     ensure_snapshot(spark, goods, b)
     ensure_frequency(spark, b)
-    ensure_words(spark, b)
+    ensure_words(spark, b, readings)
     ensure_index(spark, b, readings)
     return b
 
@@ -253,19 +289,13 @@ def category_words_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def category_words_of(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The category words of the (resumed) build for ``sf_dir``."""
-    b = build_for(spark, sf_dir)
-    ensure_snapshot(spark, tables.read_goods(spark, sf_dir), b)
-    ensure_frequency(spark, b)
-    ensure_words(spark, b)
+    b = words_ready(spark, sf_dir)
     return read_words(spark, b).where(F.col("goods_category") > settings.GLOBAL_SCOPE)
 
 
 def lexicon_all_scopes_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Global and category words together, one row per scope and word."""
-    b = build_for(spark, sf_dir)
-    ensure_snapshot(spark, tables.read_goods(spark, sf_dir), b)
-    ensure_frequency(spark, b)
-    ensure_words(spark, b)
+    b = words_ready(spark, sf_dir)
     return read_words(spark, b)
 
 
@@ -275,13 +305,9 @@ def index_collisions_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     Only words whose producer mask has two or more scopes reach the grouping,
     so the shuffle carries collisions, not the whole lexicon.
     """
-    b = build_for(spark, sf_dir)
-    ensure_snapshot(spark, tables.read_goods(spark, sf_dir), b)
-    ensure_frequency(spark, b)
-    ensure_words(spark, b)
-    readings = tables.read_readings(spark, sf_dir)
-    marked = publish.with_producers(read_words(spark, b), word_lookup(spark, b, readings), max(b.lengths))
-    colliding = marked.where(F.bit_count("producers") >= 2).drop("producers", "pin_yin")
+    b = words_ready(spark, sf_dir)
+    marked = files.read_parquet(spark, b.words, WORDS_RESOLVED)
+    colliding = marked.where(F.bit_count("producers") >= 2).select("goods_category", "name", "counts", "name_len")
     return index.collisions(colliding)
 
 
@@ -293,10 +319,7 @@ def top_words_by_category_job(spark: SparkSession, sf_dir: str, n: int = 20) ->
 
 def word_slice_lookup_job(spark: SparkSession, sf_dir: str, category: int = 7, length: int = 2) -> DataFrame:
     """One category's words of one length, read from that slice's folder only."""
-    b = build_for(spark, sf_dir)
-    ensure_snapshot(spark, tables.read_goods(spark, sf_dir), b)
-    ensure_frequency(spark, b)
-    ensure_words(spark, b)
+    b = words_ready(spark, sf_dir)
     return word_slice(spark, b.words, category, length)
 
 
@@ -359,10 +382,7 @@ def publish_global_words_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     Lengths are read slice by slice with a declared schema; an empty length
     writes nothing. ``pinYin`` is registered for SQL as well.
     """
-    b = build_for(spark, sf_dir)
-    ensure_snapshot(spark, tables.read_goods(spark, sf_dir), b)
-    ensure_frequency(spark, b)
-    ensure_words(spark, b)
+    b = words_ready(spark, sf_dir)
     readings = tables.read_readings(spark, sf_dir)
     register_pinyin(spark, readings)
     glob = top_chars_global(spark, b)
@@ -380,10 +400,7 @@ def publish_global_words_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 def publish_category_words_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every category's words as documents keyed by the word, higher categories
     winning, resolved before the write so task order cannot matter."""
-    b = build_for(spark, sf_dir)
-    ensure_snapshot(spark, tables.read_goods(spark, sf_dir), b)
-    ensure_frequency(spark, b)
-    ensure_words(spark, b)
+    b = words_ready(spark, sf_dir)
     readings = tables.read_readings(spark, sf_dir)
     by_cat = top_chars_by_category(spark, b)
     by_pos = top_position_chars_by_category(spark, b)
