@@ -121,6 +121,18 @@ def with_producers(words: DataFrame, lookup: DataFrame, max_len: int = max(setti
     return out.select(*keep, mask.alias("producers"), F.concat(*pys).alias("pin_yin"))
 
 
+def documents_with_pinyin(words: DataFrame, lookup: DataFrame, max_len: int = max(settings.LENGTHS)) -> DataFrame:
+    """Documents for ``words`` (any scopes, no resolution), with pinyin from the lookup."""
+    out = with_producers(words.drop("producers"), lookup, max_len)
+    return out.select(
+        F.col("name"),
+        F.col("counts").cast("long").alias("counts"),
+        F.col("goods_category").cast("long").alias("goodsCategory"),
+        F.length("name").cast("long").alias("nameLen"),
+        F.col("pin_yin").alias("pinYin"),
+    )
+
+
 def survives(scope: str = "goods_category") -> "F.Column":
     """The word's document survives: no scope above its own produces the word."""
     return F.expr(f"shiftright(producers, cast({scope} + 1 AS INT)) = 0")

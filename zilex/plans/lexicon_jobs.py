@@ -134,9 +134,8 @@ def all_words(spark: SparkSession, b: Build, readings: DataFrame | None = None)
     """Global (scope 0) and per-category words, generated from the frequency tables.
 
     With ``readings``, every character list also carries each character's
-    reading and its scope mask for its step, so the words come out with their
-    pinyin and their producing scopes (see ``operators.publish``) at no extra
-    pass.
+    scope mask for its step, so the words come out with their producing scopes
+    (see ``operators.publish``) at no extra pass.
     """
     glob_first, glob_steps = words.global_word_lists(top_chars_global(spark, b), b.lengths)
     cat_first, cat_steps = words.category_word_lists(
@@ -149,16 +148,16 @@ def all_words(spark: SparkSession, b: Build, readings: DataFrame | None = None)
     lookup = F.broadcast(word_lookup(spark, b, readings))
 
     def annotate(chars: DataFrame, step: int) -> DataFrame:
-        return chars.join(lookup.select(F.col("ch").alias("name"), F.col("py").alias("pin_yin"), F.col(f"m{step}").alias("producers")), "name", "left")
+        return chars.join(lookup.select(F.col("ch").alias("name"), F.col(f"m{step}").alias("producers")), "name", "left")
 
     return words.build_words(annotate(first, 1), {n: annotate(df, n) for n, df in steps.items()}, with_pinyin=True)
 
 
 def ensure_words(spark: SparkSession, b: Build, readings: DataFrame) -> None:
-    """Write the word table: every scope's words with their pinyin and producing scopes."""
+    """Write the word table: every scope's words with their producing scopes."""
 
     def step():
-        cols = ["name", "counts", "goods_category", "name_len", "pin_yin", "producers"]
+        cols = ["name", "counts", "goods_category", "name_len", "producers"]
         out = all_words(spark, b, readings).select(*cols)
         files.write_parquet(out, b.words, partition_by=["goods_category", "name_len"])
 
@@ -179,7 +178,7 @@ def read_words(spark: SparkSession, b: Build) -> DataFrame:
     return files.read_parquet(spark, b.words, WORDS).select("goods_category", "name", "counts", "name_len")
 
 
-WORDS_RESOLVED = tables.extended(WORDS, pin_yin="string", producers="long")
+WORDS_RESOLVED = tables.extended(WORDS, producers="long")
 
 
 def word_lookup(spark: SparkSession, b: Build, readings: DataFrame) -> DataFrame:
@@ -195,26 +194,20 @@ def word_lookup(spark: SparkSession, b: Build, readings: DataFrame) -> DataFrame
 def ensure_index(spark: SparkSession, b: Build, readings: DataFrame) -> None:
     """Publish global documents, then category documents, as two index batches.
 
-    The word table already holds each word's pinyin and producing scopes, so
-    this is a filtered projection of it: no lookups, no shuffle.
+    The word table already records each word's producing scopes, so category
+    documents that a higher category overwrites are dropped row by row before
+    the write; the pinyin comes from broadcast lookups. Nothing is shuffled.
     """
+    lookup = word_lookup(spark, b, readings)
     resolved = files.read_parquet(spark, b.words, WORDS_RESOLVED)
 
-    def as_docs(df: DataFrame) -> DataFrame:
-        return df.select(
-            "name",
-            "counts",
-            F.col("goods_category").alias("goodsCategory"),
-            F.col("name_len").alias("nameLen"),
-            F.col("pin_yin").alias("pinYin"),
-        )
-
     def publish_global():
-        search_index.write_batch(as_docs(resolved.where(F.col("goods_category") == settings.GLOBAL_SCOPE)), b.index, GLOBAL_BATCH)
+        glob = resolved.where(F.col("goods_category") == settings.GLOBAL_SCOPE)
+        search_index.write_batch(publish.documents_with_pinyin(glob, lookup, max(b.lengths)), b.index, GLOBAL_BATCH)
 
     def publish_categories():
         cats = resolved.where(F.col("goods_category") > settings.GLOBAL_SCOPE).where(publish.survives())
-        search_index.write_batch(as_docs(cats), b.index, CATEGORY_BATCH)
+        search_index.write_batch(publish.documents_with_pinyin(cats, lookup, max(b.lengths)), b.index, CATEGORY_BATCH)
 
     _run_once(spark, search_index.batch_path(b.index, GLOBAL_BATCH), publish_global)
     _run_once(spark, search_index.batch_path(b.index, CATEGORY_BATCH), publish_categories)
@@ -229,14 +222,8 @@ def final_documents(spark: SparkSession, b: Build, readings: DataFrame) -> DataF
     """
     cats = search_index.read_batch(spark, b.index, CATEGORY_BATCH)
     resolved = files.read_parquet(spark, b.words, WORDS_RESOLVED)
-    glob = resolved.where((F.col("goods_category") == settings.GLOBAL_SCOPE) & publish.survives()).select(
-        "name",
-        "counts",
-        F.col("goods_category").alias("goodsCategory"),
-        F.col("name_len").alias("nameLen"),
-        F.col("pin_yin").alias("pinYin"),
-    )
-    return cats.unionByName(glob)
+    glob = resolved.where((F.col("goods_category") == settings.GLOBAL_SCOPE) & publish.survives())
+    return cats.unionByName(publish.documents_with_pinyin(glob, word_lookup(spark, b, readings), max(b.lengths)))
 
 
 def run_build(spark: SparkSession, sf_dir: str, **params) -> Build:
