@@ -166,7 +166,7 @@ def test_char_readings_skip_missing_and_empty(spark):
 
 
 def _beam_by_hand(rows, max_len, beam, k, min_count):
-    """Plain-Python beam search over the small catalogue (the reference model)."""
+    """Plain-Python beam search over the small catalogue, to compare the job with."""
     import re
     from collections import Counter
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the word and index jobs.
+"""SQL statements (DuckDB dialect) stating what the word and index jobs return.
 
 Each constant states, over the views ``goods``, ``readings`` and
 ``lexicon_index``, what one job returns; the tests run it in DuckDB and compare
