@@ -254,3 +254,13 @@ SELECT 0::BIGINT AS goods_category, 0::BIGINT AS position, name, counts FROM gto
 UNION ALL SELECT goods_category, 0::BIGINT, name, counts FROM ctop
 UNION ALL SELECT 0::BIGINT, position::BIGINT, name, counts FROM gptop
 UNION ALL SELECT goods_category, position::BIGINT, name, counts FROM ptop"""
+
+# The build's documents as bulk request pairs: an index action keyed by the word,
+# then the document.
+INDEX_BULK_EXPORT_SQL = f"""WITH {_ITEMS}, {_TOP_GLOBAL}, {_TOP_CATEGORY}, {_GLOBAL_WORDS}, {_CATEGORY_WORDS}, {_ALL_WORDS}, {_KEPT},
+{_pinyin("kept")}
+SELECT k.name AS doc_id,
+       to_json({{'index': {{'_index': 'goods-category', '_id': k.name}}}})::VARCHAR AS action,
+       to_json({{'name': k.name, 'counts': k.counts, 'goodsCategory': k.goods_category,
+                 'nameLen': k.name_len, 'pinYin': wpy.pin}})::VARCHAR AS document
+FROM kept k JOIN wpy USING (name)"""
