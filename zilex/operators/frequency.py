@@ -6,7 +6,7 @@ name contributes one empty token ``''``), and one token per counted position
 aggregation keyed by (category, position, character); Spark combines the counts
 map-side before the shuffle, so a hot category or character never reaches a
 single reducer as raw rows. The global tables roll the per-category counts up,
-so one scan serves every scope.
+or a grouping-sets aggregation produces both from one scan.
 """
 
 from __future__ import annotations
@@ -127,14 +127,22 @@ def frequency_tables(
 ) -> DataFrame:
     """All four top-character tables as one ``(goods_category, position, name, counts)`` table.
 
-    Category 0 is the global scope and position 0 any position. The counts are
-    aggregated once per (stored category, position, character) and the global
-    scope is rolled up from them, so the catalogue is scanned and shuffled once.
+    Category 0 is the global scope and position 0 any position. One grouping-sets
+    aggregation counts per (category, position, character) and per (position,
+    character) over every stored category, so the catalogue is scanned,
+    exploded and shuffled once for all four tables.
     """
-    freq = frequency_counts(items, (ANY_POSITION, *positions))
-    per_cat = by_category(freq, categories)
-    glob = rolled_up(freq).withColumn("goods_category", F.lit(settings.GLOBAL_SCOPE).cast("long"))
-    scoped = per_cat.unionByName(glob)
+    toks = tokens(items, (ANY_POSITION, *positions))
+    counted = toks.groupingSets(
+        [["goods_category", "position", "name"], ["position", "name"]], "goods_category", "position", "name"
+    ).agg(F.count(F.lit(1)).alias("counts"), F.grouping_id().alias("_gid"))
+    is_global = F.col("_gid") != 0
+    scoped = counted.where(is_global | in_categories(categories)).select(
+        F.when(is_global, F.lit(settings.GLOBAL_SCOPE).cast("long")).otherwise(F.col("goods_category")).alias("goods_category"),
+        "position",
+        "name",
+        "counts",
+    )
     return top_k(scoped, ["goods_category", "position"], k, empty_takes_slot).select(
         "goods_category", "position", "name", "counts"
     )
