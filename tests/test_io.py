@@ -28,6 +28,14 @@ def test_rebuild_clears_emptied_slices(spark, scratch):
     assert [tuple(r) for r in back.collect()] == [("红茶", 6, 1, 2)]
 
 
+def test_inferred_read_finds_the_columns(spark, scratch):
+    out = os.path.join(scratch, "counts")
+    files.write_json(_words(spark, [("红茶", 6, 1, 2)]), out)
+    back = files.read_json_inferred(spark, out)
+    assert sorted(back.columns) == ["counts", "goods_category", "name", "name_len"]
+    assert [r["name"] for r in back.collect()] == ["红茶"]
+
+
 def test_empty_result_keeps_columns(spark, scratch):
     out = os.path.join(scratch, "empty")
     files.write_json(_words(spark, []), out, partition_by=["goods_category", "name_len"])

@@ -188,12 +188,6 @@ def extend_dedup(words: DataFrame, chars: DataFrame, keys: Sequence[str] = ("goo
     return best.where(F.size(F.array_distinct(chars_of)) == F.size(chars_of))
 
 
-def ranked_within(df: DataFrame, by: Sequence[str], rank_col: str = "rank") -> DataFrame:
-    """Add a 1-based rank per ``by`` group: counts descending, then name ascending."""
-    w = Window.partitionBy(*by).orderBy(F.col("counts").desc(), F.col("name").asc())
-    return df.withColumn(rank_col, F.row_number().over(w).cast("long"))
-
-
 def top_words(words: DataFrame, n: int = 20, by: Sequence[str] = ("goods_category", "name_len")) -> DataFrame:
     """The ``n`` best words per slice, ranked by score then name."""
     w = Window.partitionBy(*by).orderBy(F.col("counts").desc(), F.col("name").asc())

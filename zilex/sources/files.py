@@ -81,8 +81,3 @@ def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 def read_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a Parquet folder (partitioned or not) with a declared schema."""
     return spark.read.schema(schema).parquet(path)
-
-
-def write_text_lines(df: DataFrame, path: str, column: str) -> None:
-    """Replace the folder at ``path`` with one line per row of ``column``."""
-    df.select(F.col(column).alias("value")).write.mode("overwrite").text(path)
