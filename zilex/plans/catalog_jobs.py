@@ -294,7 +294,7 @@ def incremental_extract_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     from zilex.session import input_key, work_dir
 
     goods = tables.read_goods(spark, sf_dir)
-    out_root = work_dir(spark, "incremental_extract", input_key(tables.table_path(sf_dir, "goods")) + "-" + _code_key())
+    out_root = work_dir(spark, "incremental_extract", input_key(spark, tables.table_path(sf_dir, "goods")) + "-" + _code_key())
     bounds = catalog.catalog_items(goods).agg(
         F.min(catalog.change_time()).alias("lo"), F.max(catalog.change_time()).alias("hi")
     ).first()

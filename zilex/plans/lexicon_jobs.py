@@ -79,7 +79,7 @@ class Build:
 
 def build_for(spark: SparkSession, sf_dir: str, **params) -> Build:
     """The build folder for the tables in ``sf_dir`` and the given parameters."""
-    key = input_key(tables.table_path(sf_dir, "goods"), tables.table_path(sf_dir, "readings"))
+    key = input_key(spark, tables.table_path(sf_dir, "goods"), tables.table_path(sf_dir, "readings"))
     tag = hashlib.sha256(repr(sorted(params.items())).encode()).hexdigest()[:8]
     root = work_dir(spark, "lexicon", f"{key}-{_code_key()}-{tag}")
     return Build(root, **params)

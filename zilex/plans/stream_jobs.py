@@ -16,7 +16,7 @@ from zilex.streaming import jobs
 
 
 def _dirs(spark: SparkSession, sf_dir: str, name: str, table: str) -> tuple[str, str]:
-    key = input_key(tables.table_path(sf_dir, table)) + "-" + lexicon_jobs._code_key()
+    key = input_key(spark, tables.table_path(sf_dir, table)) + "-" + lexicon_jobs._code_key()
     root = work_dir(spark, "streams", name, key)
     return f"{root}/checkpoint", f"{root}/sink"
 

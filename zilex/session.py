@@ -10,7 +10,6 @@ folder only when it runs in local mode.
 from __future__ import annotations
 
 import hashlib
-import os
 import tempfile
 import uuid
 
@@ -80,19 +79,18 @@ def fresh_dir(spark: SparkSession, *parts: str) -> str:
     return work_dir(spark, *parts, uuid.uuid4().hex)
 
 
-def input_key(*paths: str) -> str:
-    """A short key that changes when any of the input files changes.
+def input_key(spark: SparkSession, *paths: str) -> str:
+    """A short key that changes when any file under the given paths changes.
 
     Used to name the output folder of a resumable build, so that a rerun over the
     same inputs finds its finished steps and a run over new inputs starts afresh.
+    Files are listed through Hadoop's FileSystem API, so this works on any store.
     """
+    from zilex.sources.fs import fingerprint
+
     digest = hashlib.sha256()
     for path in paths:
         digest.update(path.encode())
-        if os.path.exists(path):
-            for base, _dirs, files in sorted(os.walk(path)) if os.path.isdir(path) else [("", [], [path])]:
-                for name in sorted(files):
-                    full = os.path.join(base, name) if base else name
-                    st = os.stat(full)
-                    digest.update(f"{full}:{st.st_size}:{int(st.st_mtime)}".encode())
+        for name, length, mtime in fingerprint(spark, path):
+            digest.update(f"{name}:{length}:{mtime}".encode())
     return digest.hexdigest()[:16]

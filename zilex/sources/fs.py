@@ -49,3 +49,17 @@ def read_marker(spark: SparkSession, path: str) -> str | None:
         return "\n".join(lines)
     finally:
         stream.close()
+
+
+def fingerprint(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """``(file, length, modification time)`` of every file under ``path``, sorted;
+    empty when the path does not exist."""
+    fsys, p = _fs_path(spark, path)
+    if not fsys.exists(p):
+        return []
+    out = []
+    files = fsys.listFiles(p, True)
+    while files.hasNext():
+        st = files.next()
+        out.append((st.getPath().toString(), int(st.getLen()), int(st.getModificationTime())))
+    return sorted(out)
