@@ -142,3 +142,30 @@ def test_incremental_windows_resume_without_repeats(spark, scratch):
     got = files.read_json(spark, os.path.join(root, "window=2*"), catalog_jobs.CHANGED_ITEMS)
     assert sorted(r["goods_id"] for r in got.collect()) == [1, 2, 3]
     assert fs.read_marker(spark, os.path.join(root, "_window_end")) == "2019-01-01 00:00:00"
+
+
+def test_build_resumes_without_redoing_finished_steps(spark, scratch):
+    from tests.conftest import data_dir
+    from zilex.plans import lexicon_jobs
+    from zilex.sources import tables
+
+    spark.conf.set("spark.zilex.work.dir", os.path.join(scratch, "work"))
+    try:
+        folder = data_dir("sf0.001")
+        b = lexicon_jobs.build_for(spark, folder)
+        # A build that stopped after writing its words.
+        lexicon_jobs.ensure_snapshot(spark, tables.read_goods(spark, folder), b)
+        lexicon_jobs.ensure_frequency(spark, b)
+        lexicon_jobs.ensure_words(spark, b, tables.read_readings(spark, folder))
+        words_mark = os.path.getmtime(os.path.join(b.words, "_SUCCESS"))
+        assert not fs.exists(spark, os.path.join(b.index, "goods-category"))
+        resumed = lexicon_jobs.run_build(spark, folder)
+        assert resumed.root == b.root
+        assert os.path.getmtime(os.path.join(b.words, "_SUCCESS")) == words_mark
+        first = lexicon_jobs.final_documents(spark, b, tables.read_readings(spark, folder)).count()
+        lexicon_jobs.run_build(spark, folder)
+        again = lexicon_jobs.final_documents(spark, b, tables.read_readings(spark, folder))
+        assert again.count() == first
+        assert again.select("name").distinct().count() == first
+    finally:
+        spark.conf.unset("spark.zilex.work.dir")
