@@ -334,13 +334,22 @@ def slice_row_counts_job(
     )
 
 
-def observed_word_hits(cat_words: DataFrame, items: DataFrame, lengths: Sequence[int] = settings.LENGTHS) -> DataFrame:
+def observed_word_hits(
+    cat_words: DataFrame,
+    items: DataFrame,
+    lengths: Sequence[int] = settings.LENGTHS,
+    lookup: DataFrame | None = None,
+) -> DataFrame:
     """Per category word: how many items of its category contain it in their cleaned name.
 
     Each item contributes each distinct substring of a word length once; the
     (category, substring) item counts are then joined to the words by equality,
-    so no word is compared with any item directly.
+    so no word is compared with any item directly. With ``lookup`` (the build's
+    per-character scope masks), substrings that their category cannot have made
+    are dropped first, which leaves a count table small enough to broadcast, so
+    the words are never shuffled.
     """
+
     def substrings(n: int):
         starts = F.sequence(F.lit(1), F.greatest(F.col("han_len").cast("int") - n + 1, F.lit(1)))
         return F.transform(starts, lambda i: F.col("clean_name").substr(i, F.lit(n)))
@@ -349,6 +358,10 @@ def observed_word_hits(cat_words: DataFrame, items: DataFrame, lengths: Sequence
         "goods_category",
         F.explode(F.array_distinct(F.flatten(F.array(*[substrings(n) for n in lengths])))).alias("name"),
     ).where(F.length("name") >= min(lengths))
+    if lookup is not None:
+        marked = publish.with_producers(grams, lookup, max(lengths))
+        made_here = F.expr("shiftright(producers, cast(goods_category AS INT)) & 1 = 1")
+        grams = marked.where(catalog.in_categories() & made_here).select("goods_category", "name")
     hits = grams.groupBy("goods_category", "name").agg(F.count(F.lit(1)).alias("hits"))
     return cat_words.join(hits, ["goods_category", "name"], "left").select(
         "goods_category", "name", "counts", F.coalesce(F.col("hits"), F.lit(0)).cast("long").alias("hits")
@@ -357,7 +370,9 @@ def observed_word_hits(cat_words: DataFrame, items: DataFrame, lengths: Sequence
 
 def observed_word_hits_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     items = catalog.with_clean_name(catalog.catalog_items(tables.read_goods(spark, sf_dir)))
-    return observed_word_hits(category_words_of(spark, sf_dir), items)
+    b = words_ready(spark, sf_dir)
+    lookup = word_lookup(spark, b, tables.read_readings(spark, sf_dir))
+    return observed_word_hits(category_words_of(spark, sf_dir), items, b.lengths, lookup)
 
 
 # ----------------------------------------------------------- publishing
