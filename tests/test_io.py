@@ -75,6 +75,14 @@ def test_bulk_files_pair_actions_with_documents(spark, scratch):
         assert set(doc) == {"name", "counts", "goodsCategory", "nameLen", "pinYin"}
 
 
+def test_compressed_bulk_files_read_back(spark, scratch):
+    out = os.path.join(scratch, "bulk-gz")
+    search_index.write_bulk_files(search_index.bulk_pairs(_docs(spark)), out, compression="gzip")
+    assert any(name.endswith(".gz") for name in os.listdir(out))
+    lines = [r["value"] for r in spark.read.text(out).collect()]
+    assert len(lines) == 4 and sum(1 for line in lines if line.startswith('{"index"')) == 2
+
+
 def test_replaying_batches_keeps_the_same_state(spark, scratch):
     root = os.path.join(scratch, "index")
     search_index.write_batch(_docs(spark), root, "00")

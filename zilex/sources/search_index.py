@@ -39,9 +39,16 @@ def bulk_pairs(docs: DataFrame, index: str = settings.INDEX_NAME, id_field: str
     return docs.select(F.col(id_field).alias("doc_id"), action.alias("action"), document.alias("document"))
 
 
-def write_bulk_files(pairs: DataFrame, path: str) -> None:
-    """Replace ``path`` with NDJSON files: each action line directly before its document line."""
-    pairs.select(F.concat_ws("\n", "action", "document").alias("value")).write.mode("overwrite").text(path)
+def write_bulk_files(pairs: DataFrame, path: str, compression: str | None = None) -> None:
+    """Replace ``path`` with NDJSON files: each action line directly before its document line.
+
+    ``compression`` (for example ``"gzip"``) compresses each file, which keeps a
+    full export of a large lexicon small on disk.
+    """
+    writer = pairs.select(F.concat_ws("\n", "action", "document").alias("value")).write.mode("overwrite")
+    if compression:
+        writer = writer.option("compression", compression)
+    writer.text(path)
 
 
 def batch_path(root: str, batch: str, index: str = settings.INDEX_NAME) -> str:
