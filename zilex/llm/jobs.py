@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zilex.llm import bpe, decontaminate, exact_dedup, line_quality, main_text, near_duplicates, secrets
+from zilex.llm import bpe, decontaminate, exact_dedup, line_quality, main_text, near_duplicates, repeated_phrases, secrets
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -74,6 +74,14 @@ def mark_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     return exact_dedup.mark_duplicates(docs).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document repeat earlier text, and a digest of the rest."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return repeated_phrases.remove_repeats(docs).select(
+        "doc_id", "n_words", "n_removed", _sha256("kept_text").alias("kept_sha256")
+    )
+
+
 def group_near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, the group of near-duplicates it belongs to."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
