@@ -15,6 +15,7 @@ where phrases overlap. What they find is then applied to all documents.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import ahocorasick
 import numpy as np
@@ -22,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from zilex.llm.hashing import Words, hash_runs, hash_words
+from zilex.llm.hashing import Words, hash_runs, hash_words, mix, odd_numbers
 
 WINDOW = 20
 ANCHOR = 8
@@ -30,56 +31,94 @@ ANCHOR = 8
 AUTOMATON_WORDS = 200_000
 
 
-def passages(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The anchors of a text's words, and the first and end word of their passages."""
-    if len(hashes) < WINDOW:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-    runs = hash_runs(hashes, ANCHOR)
-    windows = np.lib.stride_tricks.sliding_window_view(runs, WINDOW - ANCHOR + 1)
-    place = windows.argmin(axis=1) + np.arange(len(windows))
-    first = np.flatnonzero(np.diff(place, prepend=-1))
-    return runs[place[first]], first, np.append(first[1:], len(windows)) + WINDOW - 1
+@dataclass
+class Passages:
+    """The passages of a block of texts. ``first`` and ``stop`` are words of the block."""
 
+    anchors: np.ndarray
+    first: np.ndarray
+    stop: np.ndarray
+    text: np.ndarray
 
-def _each_text(texts: pa.Array) -> Iterator[tuple[Words, int, int]]:
-    for words in hash_words(texts, lower=False):
-        for begin, end in words.slices():
-            yield words, begin, end
+    def where(self, keep: np.ndarray) -> Passages:
+        return Passages(self.anchors[keep], self.first[keep], self.stop[keep], self.text[keep])
 
 
-def _anchors(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    """Each text's distinct anchors, and whether the text repeats them itself."""
-    kind = pa.list_(pa.struct([("anchor", pa.int64()), ("again", pa.bool_())]))
-    for batch in batches:
-        ends, anchors, again = [0], [np.zeros(0, np.int64)], [np.zeros(0, bool)]
-        for words, begin, end in _each_text(batch):
-            own, counts = np.unique(passages(words.hashes[begin:end])[0], return_counts=True)
-            anchors.append(own.view(np.int64))
-            again.append(counts > 1)
-            ends.append(ends[-1] + len(own))
-        values = pa.StructArray.from_arrays(
-            [pa.array(np.concatenate(anchors)), pa.array(np.concatenate(again))], fields=list(kind.value_type)
-        )
-        yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
+def find_passages(words: Words) -> Passages:
+    text_of = np.repeat(np.arange(len(words.ends)), np.diff(words.ends, prepend=0))
+    inside = np.flatnonzero(text_of[: 1 - WINDOW] == text_of[WINDOW - 1 :])  # windows within one text
+    if not len(inside):
+        none = np.zeros(0, np.int64)
+        return Passages(none.view(np.uint64), none, none, none)
+    runs = hash_runs(words.hashes, ANCHOR)
+    place = np.lib.stride_tricks.sliding_window_view(runs, WINDOW - ANCHOR + 1).argmin(axis=1)[inside] + inside
+    text = text_of[inside]
+    new = np.flatnonzero(np.diff(place, prepend=-1) | np.diff(text, prepend=-1))
+    last = np.append(new[1:], len(inside)) - 1
+    return Passages(runs[place[new]], inside[new], inside[last] + WINDOW, text[new])
 
 
-_PASSAGE = [("anchor", pa.int64()), ("digest", pa.int64()), ("start", pa.int32()), ("size", pa.int32()), ("phrase", pa.string())]
+def _lists(counts: list[np.ndarray], values: pa.Array) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate([[0], *counts])), pa.int32()), values)
 
 
-def _recurring_passages(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-    """The passages of each text whose anchor is in its list of recurring ones."""
-    for texts, recurring in columns:
-        rows = []
-        for (words, begin, end), wanted in zip(_each_text(texts), recurring):
-            anchors, first, stop = passages(words.hashes[begin:end])
-            keep = np.isin(anchors.view(np.int64), wanted.values.to_numpy(zero_copy_only=False))
-            found = []
-            for anchor, a, b in zip(anchors[keep].view(np.int64).tolist(), first[keep].tolist(), stop[keep].tolist()):
-                own = words.data[words.starts[begin + a] : words.stops[begin + b - 1]].tobytes()
-                digest = hash_runs(words.hashes[begin + a : begin + b], b - a).view(np.int64)[0]
-                found.append((anchor, int(digest), a, b - a, b" ".join(own.split()).decode()))
-            rows.append([dict(zip([n for n, _ in _PASSAGE], x)) for x in found])
-        yield pa.array(rows, pa.list_(pa.struct(_PASSAGE)))
+def _anchors(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The anchors of each text."""
+    for batch in batches:
+        counts, anchors = [], [np.zeros(0, np.int64)]
+        for words in hash_words(batch, lower=False):
+            found = find_passages(words)
+            counts.append(np.bincount(found.text, minlength=len(words.ends)))
+            anchors.append(found.anchors.view(np.int64))
+        yield _lists(counts, pa.array(np.concatenate(anchors)))
+
+
+_PASSAGE = [("anchor", pa.int64()), ("digest", pa.int64()), ("start", pa.int32()), ("size", pa.int32())]
+_MOST_WORDS = 2 * WINDOW - ANCHOR  # of a passage
+_FACTORS = odd_numbers(_MOST_WORDS, seed=4)
+
+
+def _digests(hashes: np.ndarray, found: Passages) -> np.ndarray:
+    """A hash of all words of each passage."""
+    total = np.zeros(len(found.first), np.uint64)
+    for i, factor in enumerate(_FACTORS):
+        word = np.minimum(found.first + i, len(hashes) - 1)
+        total += np.where(found.first + i < found.stop, hashes[word] * factor, np.uint64(0))
+    return mix(total)
+
+
+def _wanted(found: Passages, recurring: pa.ListArray) -> np.ndarray:
+    """Whether each passage's anchor is in its text's list."""
+    text = np.repeat(np.arange(len(recurring)), recurring.value_lengths().fill_null(0).to_numpy())
+    listed = recurring.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
+    return np.isin(found.anchors + mix(found.text.astype(np.uint64)), listed + mix(text.astype(np.uint64)))
+
+
+def _passage_finder(with_phrase: bool):
+    """The passages of each text whose anchor is in its list of recurring ones; with
+    their words, joined by one space, on demand."""
+    fields = [pa.field(*f) for f in _PASSAGE] + [pa.field("phrase", pa.string())] * with_phrase
+
+    def find(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, recurring in columns:
+            counts, found, phrases = [], [np.zeros((4, 0), np.int64)], []
+            for words in hash_words(texts, lower=False):
+                own = find_passages(words)
+                own = own.where(_wanted(own, recurring.slice(words.first, len(words.ends))))
+                counts.append(np.bincount(own.text, minlength=len(words.ends)))
+                begin = np.concatenate([[0], words.ends])[own.text]
+                digests = _digests(words.hashes, own).view(np.int64)
+                found.append(np.stack([own.anchors.view(np.int64), digests, own.first - begin, own.stop - own.first]))
+                if with_phrase:
+                    raw = words.data.tobytes()
+                    spans = zip(words.starts[own.first].tolist(), words.stops[own.stop - 1].tolist())
+                    phrases += [b" ".join(raw[a:b].split()) for a, b in spans]
+            arrays = [pa.array(x, f.type) for x, f in zip(np.hstack(found), fields)]
+            if with_phrase:
+                arrays.append(pa.array(phrases, pa.binary()).cast(pa.string()))
+            yield _lists(counts, pa.StructArray.from_arrays(arrays, fields=fields))
+
+    return F.arrow_udf(find, f"array<struct<anchor:bigint,digest:bigint,start:int,size:int{',phrase:string' * with_phrase}>>")
 
 
 def _spell(number: int) -> str:
@@ -162,17 +201,17 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id IS NOT NULL")
     same_anchor = Window.partitionBy("anchor").orderBy("id")
-    kind = "array<struct<anchor:bigint,again:boolean>>"
     recurring = (
-        texts.select("id", F.inline(F.arrow_udf(_anchors, kind)("text")))
+        texts.select("id", F.explode(F.arrow_udf(_anchors, "array<bigint>")("text")).alias("anchor"))
         .withColumns({"before": F.lag("id").over(same_anchor), "after": F.lead("id").over(same_anchor)})
-        .where("again OR before IS NOT NULL OR after IS NOT NULL")
+        .where("before IS NOT NULL OR after IS NOT NULL")
         .groupBy("id")
         .agg(F.collect_list("anchor").alias("anchors"))
     )
-    kind = "array<struct<anchor:bigint,digest:bigint,start:int,size:int,phrase:string>>"
-    places = texts.join(recurring, "id").select("id", F.inline(F.arrow_udf(_recurring_passages, kind)("text", "anchors")))
-    phrases = places.groupBy("anchor", "digest").agg(
+    suspects = texts.join(recurring, "id")
+    places = suspects.select("id", F.inline(_passage_finder(False)("text", "anchors")))
+    worded = suspects.select("id", F.inline(_passage_finder(True)("text", "anchors")))
+    phrases = worded.groupBy("anchor", "digest").agg(
         F.min(F.struct("id", "start")).alias("first"), F.first("phrase").alias("phrase"), F.first("size").alias("size")
     )
     repeats = (
