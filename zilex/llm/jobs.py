@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zilex.llm import bpe, decontaminate, exact_dedup, line_quality, main_text, near_duplicates, repeated_phrases, secrets
+from zilex.llm import bpe, decontaminate, exact_dedup, likelihood, line_quality, main_text, near_duplicates, repeated_phrases, secrets
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -68,6 +68,20 @@ def scan_document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def score_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """How probable every document is, by word counts and by the bit mixture, both
+    learnt from the documents outside the held-out seventh."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    training = docs.where(~held_out("doc_id", 7, 2))
+    mixture = likelihood.score_mixture(docs, likelihood.train_mixture(training)).select(
+        "doc_id", held_out("doc_id", 7, 2).alias("held_out"), "score", "bits_per_byte"
+    )
+    words = likelihood.score_words(docs, training).withColumnRenamed("id", "doc_id")
+    return mixture.join(words, "doc_id").select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"
+    )
+
+
 def mark_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, which copy of its text is kept and how many there are."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
