@@ -23,7 +23,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Encoded words that a Python worker remembers from batch to batch.
-REMEMBERED = 1_000_000
+REMEMBERED = 400_000
+# Characters of text whose new words share one trie.
+TOGETHER = 2_000_000
 
 # What the tokenizer file's \s matches; Python's own \s also has U+001C to U+001F.
 _SPACE = re.compile("[\t-\r \x85\xa0  -     　]+")
@@ -177,11 +179,22 @@ def _model(tokenizer_json: str) -> WordBpe:
     return WordBpe(tokenizer_json)
 
 
+def _groups(batch: pa.Array) -> Iterator[list[str]]:
+    group, size = [], 0
+    for text in batch:
+        group.append(text.as_py() or "")
+        size += len(group[-1])
+        if size >= TOGETHER:
+            yield group
+            group, size = [], 0
+    yield group
+
+
 def _encoder(tokenizer_json):
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = _model(tokenizer_json.value)
         for batch in batches:
-            ids = model.encode([t or "" for t in batch.to_pylist()])
+            ids = [i for texts in _groups(batch) for i in model.encode(texts)]
             ends = np.cumsum([0, *(len(i) // 4 for i in ids)], dtype=np.int32)
             yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), np.int32)))
 

@@ -98,7 +98,7 @@ def _block(data: np.ndarray, offsets: np.ndarray, first: int, lower: bool) -> Wo
 def hash_runs(hashes: np.ndarray, size: int) -> np.ndarray:
     """The hash of every run of ``size`` consecutive values."""
     n = len(hashes) - size + 1
-    if n <= 0:
+    if n <= 0 or size == 0:
         return np.zeros(0, np.uint64)
     total = np.zeros(n, np.uint64)
     for i, factor in enumerate(odd_numbers(size, seed=3)):

@@ -121,7 +121,7 @@ def find_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
 def train_quality(spark: SparkSession, folder: str) -> line_quality.LineCrf:
     """The quality model of the labelled documents outside the held-out fifth."""
     labels = _table(spark, folder, "labels").select("doc_id", "quality").where(~held_out("doc_id", 5, 0))
-    return line_quality.train(_table(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id"))
+    return line_quality.train(_table(spark, folder, "documents"), labels)
 
 
 def score_document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -161,29 +161,30 @@ def _scores(crf: LineCrf, texts: pa.Array) -> Iterator[np.ndarray]:
 
 
 def train(
-    labelled: DataFrame,
+    docs: DataFrame,
+    labels: DataFrame,
     text_col: str = "text",
     label_col: str = "quality",
     id_col: str = "doc_id",
     most: int = FIT_DOCUMENTS,
 ) -> LineCrf:
-    """A model of ``labelled`` texts, whose label is 1 (good) or 0 (bad).
+    """A model of the ``docs`` that ``labels`` calls good (1) or bad (0).
 
-    Reads at most ``most`` of them, those with the smallest hash of their id; rows with
-    a null label are left out and null texts count as empty. Without usable rows the
-    model scores every text 0.5.
+    Uses at most ``most`` labels, those with the smallest hash of their id, so that only
+    their documents are read further. Null labels are left out, and null texts count as
+    empty. Without usable rows the model scores every text 0.5.
     """
-    rows = (
-        labelled.where(F.col(label_col).isNotNull())
-        .select(
-            F.coalesce(F.col(text_col), F.lit("")).alias("text"),
-            F.col(label_col).cast("int").alias("label"),
-            F.xxhash64(F.col(id_col).cast("string")).alias("order"),
-        )
-        .orderBy("order", "text")
+    chosen = (
+        labels.where(F.col(label_col).isNotNull())
+        .select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
+        .orderBy(F.xxhash64(F.col("id").cast("string")), "id", "label")
         .limit(most)
-        .select("text", "label")
+    )
+    rows = (
+        docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+        .join(F.broadcast(chosen), "id")
         .toArrow()
+        .sort_by("id")
     )
     labels = rows["label"].to_numpy()
     features, ends, lines = [np.zeros((0, 3 * FEATURES))], [np.zeros(0, np.int64)], 0

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from zilex.llm.components import connected_components
 from zilex.llm.hashing import hash_runs, hash_words
+from zilex.llm.sizes import small_side
 from zilex.session import checkpoint_root
 
 SHINGLE_WORDS = 5
@@ -42,9 +43,13 @@ def shingle_sets(texts: pa.Array, size: int = SHINGLE_WORDS) -> Iterator[np.ndar
     """Each text's set of word shingles, as sorted 64-bit hashes. A text with fewer
     words has one shingle of all of them; one without words has none."""
     for words in hash_words(texts, lower=True):
+        runs = hash_runs(words.hashes, size)
         for begin, end in words.slices():
-            own = words.hashes[begin:end]
-            yield np.unique(hash_runs(own, min(size, max(len(own), 1))))
+            few = end - begin < size
+            own = np.sort(hash_runs(words.hashes[begin:end], end - begin) if few else runs[begin : end - size + 1])
+            fresh = np.ones(len(own), bool)
+            np.not_equal(own[1:], own[:-1], out=fresh[1:])
+            yield own[fresh]
 
 
 def least_overlap(n: int) -> int:
@@ -142,7 +147,9 @@ def _verify(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str) -> Da
                 pa.bool_(),
             )
 
-    texts = docs.select(F.col(id_col).alias("a"), F.col(text_col).alias("text_a"))
+    pairs = pairs.checkpoint()
+    wanted = small_side(pairs.select("a").union(pairs.select("b")).distinct())
+    texts = docs.select(F.col(id_col).alias("a"), F.col(text_col).alias("text_a")).join(wanted, "a")
     return (
         pairs.join(texts, "a")
         .join(texts.toDF("b", "text_b"), "b")
@@ -238,7 +245,7 @@ def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     others = _unjoined_pairs(postings, connected_components(links))
     links = links.unionByName(_verify(others, docs, id_col, text_col)).checkpoint()
 
-    described = _describe(docs, id_col, text_col)
+    described = _describe(docs, id_col, text_col).checkpoint()
     first_of_set = described.where("n_shingles > 0 AND id IS NOT NULL").groupBy("digest").agg(F.min("id").alias("node"))
     components = first_of_set.join(connected_components(links), "node", "left").select(
         "digest", F.coalesce("component", "node").alias("component")
@@ -251,4 +258,4 @@ def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with only the smallest id of every group of linked documents."""
     dropped = group_near_duplicates(docs, id_col, text_col).where("component != id").select(F.col("id").alias(id_col))
-    return docs.join(dropped.distinct(), id_col, "left_anti").select(*docs.columns)
+    return docs.join(small_side(dropped.distinct()), id_col, "left_anti").select(*docs.columns)
