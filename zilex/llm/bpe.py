@@ -13,7 +13,7 @@ import math
 import re
 import unicodedata
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Encoded words that a Python worker remembers from batch to batch.
-REMEMBERED = 400_000
+REMEMBERED = 500_000
 # Characters of text whose new words share one trie.
 TOGETHER = 2_000_000
 
@@ -52,7 +52,6 @@ class WordBpe:
         self.tokens = np.empty(max([*self.vocab.values(), *self.special.values()]) + 1, dtype=object)
         for token, i in (self.vocab | self.special).items():
             self.tokens[i] = token
-        self.longest = max(map(len, self.vocab))
         self.ranks: dict[tuple[int, int], int] = {}
         self.parts: dict[int, tuple[int, int]] = {}
         for rank, merge in enumerate(model["merges"]):
@@ -63,7 +62,8 @@ class WordBpe:
         self.letters = _byte_letters()
         self.word = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.special_pattern = re.compile(f"({'|'.join(map(re.escape, self.special))})") if self.special else None
-        self.fitting: dict[tuple[int, int], bool] = {}
+        self.fitting: set[int] = set()  # pairs of tokens that may stand side by side
+        self.clashing: set[int] = set()  # and pairs that would merge differently
         self.known: dict[str, bytes] = {}
 
     def _edge(self, token: int, side: int) -> list[tuple[int, float]]:
@@ -96,7 +96,7 @@ class WordBpe:
             else:
                 j += 1
 
-    def encode_words(self, words: Iterable[str]) -> dict[str, tuple[int, ...]]:
+    def encode_words(self, words: set[str]) -> dict[str, tuple[int, ...]]:
         """The ids of each distinct, normalised word."""
         trie: dict[str, dict] = {}
         for word in words:
@@ -105,32 +105,37 @@ class WordBpe:
                 node = node.setdefault(letter, {})
             node.setdefault(word[-1] + self.end, {})
         encoded: dict[str, tuple[int, ...]] = {}
-        token_of, fitting, longest = self.vocab.get, self.fitting, self.longest
-        branch: list[tuple[int, ...]] = [()] * (1 + max(map(len, words), default=0))
-        ahead = [("", 0, trie, ())]
+        token_of, fitting, clashing = self.vocab.get, self.fitting, self.clashing
+        # For the current branch's first i letters: the last token, and where it starts.
+        size = 1 + max(map(len, words), default=0)
+        last, begin = [0] * size, [0] * size
+        ahead = [("", 0, trie, 0, 0)]
         while ahead:
-            before, depth, node, branch[depth] = ahead.pop()
-            # branch[i] is the encoding of the first i letters of ``before``.
+            before, depth, node, last[depth], begin[depth] = ahead.pop()
             for letter, children in node.items():
                 prefix = before + letter
-                for start in range(depth + 1 - longest if depth >= longest else 0, depth + 1):
+                for start in range(depth, -1, -1):
                     token = token_of(prefix[start:])
                     if token is None:
                         continue
-                    if start:
-                        pair = branch[start][-1], token
-                        fits = fitting.get(pair)
-                        if fits is None:
-                            fits = fitting[pair] = self.fits(*pair)
-                        if not fits:
-                            continue
-                    break
+                    pair = last[start] << 32 | token
+                    if start == 0 or pair in fitting:
+                        break
+                    if pair not in clashing:
+                        if self.fits(last[start], token):
+                            fitting.add(pair)
+                            break
+                        clashing.add(pair)
                 else:
                     raise ValueError(f"no token ends {prefix!r}")
                 if children:
-                    ahead.append((prefix, depth + 1, children, (*branch[start], token)))
-                else:
-                    encoded[before + letter[0]] = (*branch[start], token)
+                    ahead.append((prefix, depth + 1, children, token, start))
+                    continue
+                ids = [token]
+                while start:
+                    ids.append(last[start])
+                    start = begin[start]
+                encoded[before + letter[0]] = tuple(ids[::-1])
         return encoded
 
     def _words(self, piece: str) -> list[str]:
@@ -194,9 +199,10 @@ def _encoder(tokenizer_json):
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = _model(tokenizer_json.value)
         for batch in batches:
-            ids = [i for texts in _groups(batch) for i in model.encode(texts)]
-            ends = np.cumsum([0, *(len(i) // 4 for i in ids)], dtype=np.int32)
-            yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), np.int32)))
+            for texts in _groups(batch):
+                ids = model.encode(texts)
+                ends = np.cumsum([0, *(len(i) // 4 for i in ids)], dtype=np.int32)
+                yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), np.int32)))
 
     return F.arrow_udf(encode, "array<int>")
 
