@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from zilex.operators import catalog, estimates, frequency, learn
+from zilex.plans import model_jobs
 from zilex.sources import tables
 
 
@@ -66,19 +67,25 @@ def test_category_prediction_on_held_out_items(spark):
         catalog.distinct_items(catalog.catalog_items(goods).select("goods_id", "goods_category", "item_name"))
     ).where(catalog.in_categories() & (F.col("han_len") > 0))
     held = F.abs(F.hash("goods_id")) % 5 == 0
-    priors, weights = learn.train_category_model(items.where(~held))
-    test = items.where(held)
-    pred = learn.predict_category(test, priors, weights).join(test.select("goods_id", "goods_category"), "goods_id")
+    pred = learn.predict_category(items.where(held), learn.train_category_model(items.where(~held)))
     accuracy = pred.select((F.col("predicted_category") == F.col("goods_category")).cast("double").alias("ok")).agg(
         F.avg("ok")
     ).first()[0]
     assert accuracy > 0.5, accuracy
 
 
-def test_character_vectors_cover_frequent_characters(spark):
+def test_every_character_with_a_neighbour_has_a_vector(spark):
     items = _items(spark)
-    vecs = learn.char_vectors(items, size=16)
-    top = frequency.top_k(frequency.char_counts(items), (), k=20)
-    got = vecs.join(top, "name").collect()
-    assert len(got) == 20
-    assert all(len(r["vector"]) == 16 for r in got)
+    got = {r["name"]: r["vector"] for r in learn.char_vectors(items, size=16).collect()}
+    beside_others = items.where("han_len >= 2").select(F.explode(F.split("clean_name", "")).alias("name")).distinct()
+    assert set(got) == {r["name"] for r in beside_others.collect()}
+    assert all(len(v) == 16 for v in got.values())
+
+
+def test_every_item_gets_a_category(spark):
+    goods = tables.read_goods(spark, data_dir("sf0.001"))
+    n_items = catalog.distinct_items(catalog.catalog_items(goods).select("goods_id", "goods_category", "item_name")).count()
+    predicted = model_jobs.category_from_name_job(spark, data_dir("sf0.001"))
+    assert predicted.where("predicted_category BETWEEN 1 AND 45").count() == n_items
+    empty = _items(spark, "sf0.001").limit(0)
+    assert learn.predict_category(empty, learn.train_category_model(empty)).count() == 0

@@ -7,6 +7,7 @@ import shutil
 
 from tests.conftest import data_dir
 from zilex.operators import catalog, frequency, index
+from zilex.plans import catalog_jobs, stream_jobs
 from zilex.sources import tables
 from zilex.streaming import jobs
 
@@ -93,3 +94,21 @@ def test_upserts_tolerate_redelivered_batches(spark, scratch):
     want = index.upsert_merge(docs, stored)
     cols = jobs.STATE_COLUMNS
     assert _as_set(got, *cols) == _as_set(want, *cols)
+
+
+def test_job_reads_only_new_files(spark, scratch):
+    """The table is a folder; a file that arrives later is added to the earlier counts."""
+    staged, table = os.path.join(scratch, "staged"), os.path.join(scratch, "tables", "goods.parquet")
+    names = _split_goods(spark, staged, 3)
+    os.makedirs(table)
+    for arrived in (names[1:], names[:1]):  # the newest changes come last
+        for name in arrived:
+            shutil.copy(os.path.join(staged, name), os.path.join(table, name))
+        got = stream_jobs.streaming_char_counts_job(spark, os.path.dirname(table))
+        want = catalog_jobs.char_counts_job(spark, os.path.dirname(table))
+        assert _as_set(got, "name", "counts") == _as_set(want, "name", "counts")
+        assert _as_set(catalog_jobs.incremental_extract_job(spark, os.path.dirname(table)), "goods_id") == _as_set(
+            catalog_jobs.catalog.catalog_items(tables.read_goods(spark, os.path.dirname(table))).select("goods_id").distinct(), "goods_id"
+        )
+        top = catalog_jobs.top_chars_global_job(spark, os.path.dirname(table))
+        assert {r["name"]: r["counts"] for r in top.collect()}.items() <= {r["name"]: r["counts"] for r in want.collect()}.items()

@@ -33,7 +33,7 @@ ASCII_LIMIT = 0x80
 # Code points above this value (outside the Basic Multilingual Plane) are copied through.
 BMP_LIMIT = 0xFFFF
 # Leading and trailing code points up to U+0020 are trimmed from the result.
-EDGE_CONTROLS = r"^[\x00-\x20]+|[\x00-\x20]+$"
+EDGE_CONTROLS = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 
 
 def styled(reading: Column, style: str) -> Column:

@@ -51,8 +51,8 @@ def split_on_spaces(c: str | Column) -> Column:
     and ideographic spaces are not separators and stay inside tokens.
     """
     v = _col(c)
-    trimmed = F.regexp_replace(v, " +$", "")
-    return F.when(v.rlike("^ +$"), F.array().cast("array<string>")).otherwise(F.split(trimmed, " ", -1))
+    trimmed = F.regexp_replace(v, r" +\z", "")
+    return F.when(v.rlike(r"^ +\z"), F.array().cast("array<string>")).otherwise(F.split(trimmed, " ", -1))
 
 
 def dictionary_tokens(value: str | Column = "value", line_no: str | Column = "line_no") -> Column:

@@ -76,10 +76,12 @@ def change_time() -> Column:
 
 def changed_items(goods: DataFrame, since, until, dict_type: str = settings.DICT_TYPE) -> DataFrame:
     """Items whose change time lies in ``[since, until)``, once per goods_id."""
-    items = catalog_items(goods, dict_type).withColumn("change_time", change_time())
+    start, end = F.lit(since).cast("timestamp"), F.lit(until).cast("timestamp")
+    # Plain comparisons of stored columns, which the scan can use to skip data.
+    near = goods.where((F.col("created_at") < end) & ((F.col("created_at") >= start) | (F.col("updated_at") >= start)))
+    items = catalog_items(near, dict_type).withColumn("change_time", change_time())
     window = items.where(
-        (F.col("change_time") >= F.lit(since).cast("timestamp"))
-        & (F.col("change_time") < F.lit(until).cast("timestamp"))
+        (F.col("change_time") >= start) & (F.col("change_time") < end)
     )
     return distinct_items(window.select("goods_id", "item_name", "goods_category", "change_time"))
 

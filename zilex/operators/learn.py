@@ -3,7 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import CountVectorizer, Word2Vec
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,79 +17,64 @@ from zilex.functions.text import split_chars
 from zilex.operators.catalog import in_categories
 
 
+@dataclass(frozen=True)
+class CategoryModel:
+    """A multinomial naive Bayes model over characters; its classes are ``categories``."""
+
+    categories: list[int]
+    stages: PipelineModel | None
+
+
+def _with_chars(items: DataFrame) -> DataFrame:
+    return items.withColumn("chars", F.filter(split_chars("clean_name"), lambda ch: ch != ""))
+
+
 def train_category_model(
     items: DataFrame, alpha: float = 1.0, categories: Sequence[int] = settings.CATEGORIES
-) -> tuple[DataFrame, DataFrame]:
-    """Multinomial naive Bayes over the characters of cleaned names.
-
-    ``items`` holds ``goods_category`` and ``clean_name`` (one row per item).
-    Returns ``(priors, weights)``: per category its log prior and the log
-    probability of an unseen character (``base``), and per (character,
-    category) seen in training the gain of that character over ``base``. Both
-    are aggregates whose size is bounded by categories times characters.
-    """
-    train = items.where(in_categories(categories) & (F.length("clean_name") > 0))
-    chars = train.select("goods_category", F.explode(split_chars("clean_name")).alias("ch"))
-    pair = chars.groupBy("goods_category", "ch").agg(F.count(F.lit(1)).alias("n"))
-    docs = train.groupBy("goods_category").agg(F.count(F.lit(1)).alias("docs"))
-    totals = pair.groupBy("goods_category").agg(F.sum("n").alias("total"))
-    # Two scalars (vocabulary size and item count) for the smoothing and the priors.
-    v = pair.select("ch").distinct().count()
-    all_docs = train.count()
-    priors = docs.join(totals, "goods_category").select(
-        "goods_category",
-        (F.log(F.col("docs")) - F.log(F.lit(float(max(all_docs, 1))))).alias("log_prior"),
-        (F.log(F.lit(alpha)) - F.log(F.col("total") + F.lit(alpha * v))).alias("base"),
-    )
-    weights = pair.join(F.broadcast(priors), "goods_category").select(
-        "ch",
-        "goods_category",
-        (F.log(F.col("n") + F.lit(alpha)) - F.log(F.lit(alpha))).alias("gain"),
-    )
-    return priors, weights
-
-
-def predict_category(items: DataFrame, priors: DataFrame, weights: DataFrame, key: str = "goods_id") -> DataFrame:
-    """``(key, predicted_category, log_score)`` for each item with Han characters.
-
-    A category's score is its log prior, plus the name length times its
-    unseen-character log probability, plus the gains of the name's characters
-    seen in that category. Candidates are the categories sharing at least one
-    character with the name; a name sharing none gets the category with the
-    highest prior.
-    """
-    named = items.where(F.length("clean_name") > 0).select(key, "clean_name", F.length("clean_name").alias("len"))
-    chars = named.select(key, "len", F.explode(split_chars("clean_name")).alias("ch"))
-    gains = chars.join(weights, "ch").groupBy(key, "len", "goods_category").agg(F.sum("gain").alias("gain"))
-    scored = gains.join(F.broadcast(priors), "goods_category").select(
-        key, "goods_category", (F.col("log_prior") + F.col("len") * F.col("base") + F.col("gain")).alias("score")
-    )
-    best = scored.groupBy(key).agg(
-        F.max(F.struct("score", "goods_category")).alias("b")
-    ).select(key, F.col("b.goods_category").alias("predicted_category"), F.col("b.score").alias("log_score"))
-    top = priors.orderBy(F.col("log_prior").desc(), F.col("goods_category")).select("goods_category").first()
-    fallback = top["goods_category"] if top else None
-    out = named.select(key).join(best, key, "left")
-    return out.select(
-        key,
-        F.coalesce(F.col("predicted_category"), F.lit(fallback)).cast("long").alias("predicted_category"),
-        F.col("log_score"),
-    )
-
-
-def char_vectors(items: DataFrame, size: int = 32, window: int = 3, min_count: int = 5, seed: int = 42, partitions: int = 4) -> DataFrame:
-    """``(name, vector)``: a Word2Vec (skip-gram) vector per character, learned from
-    the characters of cleaned names as sentences."""
-    from pyspark.ml.feature import Word2Vec
-    from pyspark.ml.functions import vector_to_array
+) -> CategoryModel:
+    """Learns from every item in one of ``categories``.
+
+    ``items`` holds ``goods_category`` and ``clean_name``, one row per item. Names
+    without characters still count towards how frequent their category is."""
+    train = items.where(in_categories(categories))
+    present = sorted(r[0] for r in train.select("goods_category").distinct().collect())
+    named = _with_chars(train).where(F.size("chars") > 0)
+    if not present or named.isEmpty():
+        return CategoryModel(present, None)
+    label = F.array_position(F.lit(present), F.col("goods_category").cast("int")) - 1
+    stages = [
+        CountVectorizer(inputCol="chars", outputCol="char_counts", minDF=1),
+        NaiveBayes(smoothing=alpha, featuresCol="char_counts", labelCol="label", rawPredictionCol="scores"),
+    ]
+    return CategoryModel(present, Pipeline(stages=stages).fit(_with_chars(train).withColumn("label", label.cast("double"))))
+
+
+def predict_category(items: DataFrame, model: CategoryModel) -> DataFrame:
+    """Adds ``predicted_category`` and ``log_score`` to every item, row by row.
+
+    All categories are scored. A name without characters gets the most frequent
+    category; a model that saw no names predicts null."""
+    if model.stages is None:
+        return items.withColumns({"predicted_category": F.lit(None).cast("long"), "log_score": F.lit(None).cast("double")})
+    scored = model.stages.transform(_with_chars(items))
+    return scored.withColumns(
+        {
+            "predicted_category": F.element_at(F.lit(model.categories), F.col("prediction").cast("int") + 1).cast("long"),
+            "log_score": F.array_max(vector_to_array("scores")),
+        }
+    ).select(*items.columns, "predicted_category", "log_score")
+
 
+def char_vectors(items: DataFrame, size: int = 32, window: int = 3, seed: int = 42) -> DataFrame:
+    """``(name, vector)``: a Word2Vec (skip-gram) vector for every character that has a
+    neighbour in some cleaned name. Training is as parallel as the items are split."""
     sentences = items.where(F.length("clean_name") >= 2).select(split_chars("clean_name").alias("chars"))
     model = Word2Vec(
         vectorSize=size,
         windowSize=window,
-        minCount=min_count,
+        minCount=1,
         seed=seed,
-        numPartitions=partitions,
+        numPartitions=max(sentences.rdd.getNumPartitions(), 1),
         inputCol="chars",
         outputCol="vec",
     ).fit(sentences)

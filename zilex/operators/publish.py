@@ -46,6 +46,9 @@ def category_masks(
     global top list at every step (only when ``top_chars_global`` is given).
     """
     first, steps = category_word_lists(top_chars_by_category, top_position_chars_by_category, lengths, min_count)
+    highest = first.agg(F.max("goods_category")).first()[0]
+    if (highest or 0) > MAX_MASK_CATEGORY:
+        raise ValueError(f"category {highest} is above {MAX_MASK_CATEGORY}, the highest that a word's scopes can record")
     parts = [first.select(F.lit(1).alias("step"), "name", "goods_category")]
     for n, df in steps.items():
         parts.append(df.select(F.lit(n).alias("step"), "name", "goods_category"))

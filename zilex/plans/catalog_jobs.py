@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from zilex import settings
 from zilex.operators import catalog, frequency
-from zilex.session import fresh_dir
+from zilex.session import input_key, job_dir
 from zilex.sources import files, fs, tables
 from zilex.sources.tables import FREQUENCY, NAME_COUNTS, SNAPSHOT, extended
 
@@ -72,14 +72,18 @@ def snapshot_items(spark: SparkSession, path: str) -> DataFrame:
 
 def catalog_extract_job(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
     """Extract the catalogue snapshot from the goods table; returns the snapshot."""
-    out = out or fresh_dir(spark, "catalog_extract")
+    out = out or job_dir(spark, "catalog_extract", sf_dir)
+    source = input_key(spark, tables.table_path(sf_dir, "goods"))
     extract_snapshot(tables.read_goods(spark, sf_dir), out)
+    fs.write_marker(spark, f"{out}-source", source)
     return read_snapshot(spark, out)
 
 
-def _snapshot_for(spark: SparkSession, sf_dir: str, run: str) -> str:
-    path = f"{run}/snapshot"
-    extract_snapshot(tables.read_goods(spark, sf_dir), path)
+def _current_snapshot(spark: SparkSession, sf_dir: str) -> str:
+    """The snapshot that ``catalog_extract_job`` keeps, extracted anew if goods changed."""
+    path, source = job_dir(spark, "catalog_extract", sf_dir), input_key(spark, tables.table_path(sf_dir, "goods"))
+    if not fs.is_complete(spark, path) or fs.read_marker(spark, f"{path}-source") != source:
+        catalog_extract_job(spark, sf_dir)
     return path
 
 
@@ -88,8 +92,8 @@ def _snapshot_for(spark: SparkSession, sf_dir: str, run: str) -> str:
 
 def top_chars_global_job(spark: SparkSession, sf_dir: str, k: int = settings.TOP_K) -> DataFrame:
     """The k most frequent characters over all items; written to one folder."""
-    run = fresh_dir(spark, "top_chars_global")
-    items = snapshot_items(spark, _snapshot_for(spark, sf_dir, run))
+    run = job_dir(spark, "top_chars_global", sf_dir)
+    items = snapshot_items(spark, _current_snapshot(spark, sf_dir))
     top = frequency.top_k(frequency.char_counts(items), (), k)
     out = f"{run}/category=all"
     files.write_json(top, out, single_file=True)
@@ -100,8 +104,8 @@ def top_chars_by_category_job(
     spark: SparkSession, sf_dir: str, k: int = settings.TOP_K, categories: Sequence[int] = settings.CATEGORIES
 ) -> DataFrame:
     """The k most frequent characters per category; one folder per category."""
-    run = fresh_dir(spark, "top_chars_by_category")
-    items = snapshot_items(spark, _snapshot_for(spark, sf_dir, run))
+    run = job_dir(spark, "top_chars_by_category", sf_dir)
+    items = snapshot_items(spark, _current_snapshot(spark, sf_dir))
     top = frequency.top_k(frequency.char_counts_by_category(items, categories), ["goods_category"], k)
     out = f"{run}/by_category"
     files.write_json(top, out, partition_by=["goods_category"])
@@ -113,8 +117,8 @@ def top_position_chars_global_job(
     spark: SparkSession, sf_dir: str, k: int = settings.TOP_K, positions: Sequence[int] = settings.POSITIONS
 ) -> DataFrame:
     """The k most frequent characters at each position over all items; one folder per position."""
-    run = fresh_dir(spark, "top_position_chars_global")
-    items = snapshot_items(spark, _snapshot_for(spark, sf_dir, run))
+    run = job_dir(spark, "top_position_chars_global", sf_dir)
+    items = snapshot_items(spark, _current_snapshot(spark, sf_dir))
     top = frequency.top_k(frequency.position_counts(items, positions), ["position"], k)
     out = f"{run}/by_position"
     files.write_json(top, out, partition_by=["position"])
@@ -130,8 +134,8 @@ def top_position_chars_by_category_job(
     categories: Sequence[int] = settings.CATEGORIES,
 ) -> DataFrame:
     """The k most frequent characters per category and position; one folder per pair."""
-    run = fresh_dir(spark, "top_position_chars_by_category")
-    items = snapshot_items(spark, _snapshot_for(spark, sf_dir, run))
+    run = job_dir(spark, "top_position_chars_by_category", sf_dir)
+    items = snapshot_items(spark, _current_snapshot(spark, sf_dir))
     counts = frequency.position_counts_by_category(items, positions, categories)
     top = frequency.top_k(counts, ["goods_category", "position"], k)
     out = f"{run}/by_category_position"
@@ -150,8 +154,8 @@ def read_frequency_tables(spark: SparkSession, path: str) -> DataFrame:
 
 def frequency_tables_all_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All four top-character tables from one scan, in one partitioned folder."""
-    run = fresh_dir(spark, "frequency_tables_all")
-    items = snapshot_items(spark, _snapshot_for(spark, sf_dir, run))
+    run = job_dir(spark, "frequency_tables_all", sf_dir)
+    items = snapshot_items(spark, _current_snapshot(spark, sf_dir))
     out = f"{run}/frequency"
     write_frequency_tables(items, out)
     return read_frequency_tables(spark, out)
@@ -246,7 +250,7 @@ def category_char_lift_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def catalog_quarantine_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rows the lexicon cannot use, with the first failing check; written to a folder."""
-    run = fresh_dir(spark, "catalog_quarantine")
+    run = job_dir(spark, "catalog_quarantine", sf_dir)
     out = f"{run}/quarantine"
     files.write_json(catalog.quarantine(tables.read_goods(spark, sf_dir)), out)
     return files.read_json(spark, out, "goods_id long, reason string")
@@ -284,21 +288,25 @@ def extract_window(spark: SparkSession, goods: DataFrame, out_root: str, until:
 
 
 def incremental_extract_job(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Move the changed-items snapshot forward one calendar year at a time.
+    """Move the changed-items snapshot forward to the latest change in the goods table.
 
-    The years span the goods table's change times (one small aggregate); each
-    year is one window of :func:`extract_window`, and the result is every window
-    written so far, so each goods_id appears once.
+    The first run goes through the table one calendar year at a time; each window is
+    one :func:`extract_window`. Later runs read only what changed since the recorded
+    end, which is never later than the data read. The result is the latest row of every
+    item in the windows so far.
     """
-    from zilex.plans.lexicon_jobs import _code_key
-    from zilex.session import input_key, work_dir
-
     goods = tables.read_goods(spark, sf_dir)
-    out_root = work_dir(spark, "incremental_extract", input_key(spark, tables.table_path(sf_dir, "goods")) + "-" + _code_key())
+    out_root = job_dir(spark, "incremental_extract", sf_dir)
     bounds = catalog.catalog_items(goods).agg(
-        F.min(catalog.change_time()).alias("lo"), F.max(catalog.change_time()).alias("hi")
+        F.min(catalog.change_time()).cast("string").alias("first"),
+        (F.max(catalog.change_time()) + F.expr("INTERVAL 1 MICROSECOND")).cast("string").alias("end"),
     ).first()
-    if bounds["lo"] is not None:
-        for year in range(bounds["lo"].year, bounds["hi"].year + 1):
-            extract_window(spark, goods, out_root, f"{year + 1}-01-01 00:00:00", f"{bounds['lo'].year}-01-01 00:00:00")
-    return files.read_json(spark, f"{out_root}/window=*", CHANGED_ITEMS) if fs.exists(spark, f"{out_root}/_window_end") else spark.createDataFrame([], CHANGED_ITEMS)
+    if bounds["first"] is not None:
+        since = fs.read_marker(spark, f"{out_root}/_window_end") or bounds["first"]
+        for year in range(int(since[:4]), int(bounds["end"][:4]) + 1):
+            extract_window(spark, goods, out_root, min(f"{year + 1}-01-01 00:00:00", bounds["end"]), bounds["first"])
+    if not fs.exists(spark, f"{out_root}/_window_end"):
+        return spark.createDataFrame([], CHANGED_ITEMS)
+    rows = files.read_json(spark, f"{out_root}/window=*", CHANGED_ITEMS)
+    latest = rows.groupBy("goods_id").agg(F.max_by(F.struct("item_name", "goods_category", "change_time"), "change_time").alias("row"))
+    return latest.select("goods_id", "row.*")

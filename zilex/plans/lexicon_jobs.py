@@ -31,7 +31,7 @@ from zilex import settings
 from zilex.functions.romanize import register_pinyin
 from zilex.operators import catalog, index, publish, words
 from zilex.plans import catalog_jobs
-from zilex.session import fresh_dir, input_key, work_dir
+from zilex.session import job_dir, input_key, work_dir
 from zilex.sources import files, fs, search_index, tables
 from zilex.sources.tables import FREQUENCY, NAME_COUNTS, WORDS
 
@@ -252,7 +252,7 @@ def global_words_job(spark: SparkSession, sf_dir: str, lengths: Sequence[int] =
     b = build_for(spark, sf_dir)
     ensure_snapshot(spark, tables.read_goods(spark, sf_dir), b)
     ensure_frequency(spark, b)
-    out = fresh_dir(spark, "global_words")
+    out = job_dir(spark, "global_words", sf_dir)
     glob = words.global_words(top_chars_global(spark, b), tuple(lengths))
     files.write_json(glob.select("name", "counts", "name_len"), out, partition_by=["name_len"])
     return files.read_json(spark, out, tables.extended(NAME_COUNTS, name_len="long"))
@@ -268,7 +268,7 @@ def category_words_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     b = build_for(spark, sf_dir)
     ensure_snapshot(spark, tables.read_goods(spark, sf_dir), b)
     ensure_frequency(spark, b)
-    out = fresh_dir(spark, "category_words")
+    out = job_dir(spark, "category_words", sf_dir)
     cat = words.category_words(top_chars_by_category(spark, b), top_position_chars_by_category(spark, b))
     files.write_json(cat.select("name", "counts", "goods_category", "name_len"), out, partition_by=["goods_category", "name_len"])
     return files.read_json(spark, out, WORDS).select("goods_category", "name", "counts", "name_len")
@@ -389,7 +389,7 @@ def publish_global_words_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     register_pinyin(spark, readings)
     glob = top_chars_global(spark, b)
     lookup = publish.char_lookup(glob, readings, None, max(b.lengths))
-    root = fresh_dir(spark, "publish_global_words")
+    root = job_dir(spark, "publish_global_words", sf_dir)
     for n in b.lengths:
         slice_df = files.read_slice(spark, b.words, WORDS, fmt="parquet", goods_category=settings.GLOBAL_SCOPE, name_len=n)
         if slice_df.isEmpty():
@@ -410,7 +410,7 @@ def publish_category_words_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     chars = by_cat.select("name").unionByName(by_pos.select("name"))
     lookup = publish.char_lookup(chars, readings, masks, max(b.lengths))
     cats = read_words(spark, b).where(F.col("goods_category") > settings.GLOBAL_SCOPE)
-    root = fresh_dir(spark, "publish_category_words")
+    root = job_dir(spark, "publish_category_words", sf_dir)
     search_index.write_batch(publish.resolve_documents(cats, lookup, max(b.lengths)), root, CATEGORY_BATCH)
     return index_state_or_empty(spark, root)
 
@@ -425,7 +425,7 @@ def index_bulk_export_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The build's documents as bulk request pairs, written as NDJSON files."""
     docs = lexicon_build_all_job(spark, sf_dir)
     pairs = search_index.bulk_pairs(docs)
-    out = fresh_dir(spark, "index_bulk_export")
+    out = job_dir(spark, "index_bulk_export", sf_dir)
     search_index.write_bulk_files(pairs, out)
     return pairs
 
@@ -466,7 +466,7 @@ def index_upsert_merge_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     kept = stored_not_built(spark, b, stored, readings).select(
         "doc_id", "name", "counts", "goods_category", "name_len", "pin_yin", F.lit("kept").alias("source")
     )
-    out = fresh_dir(spark, "index_upsert_merge")
+    out = job_dir(spark, "index_upsert_merge", sf_dir)
     new.unionByName(kept).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
@@ -517,7 +517,7 @@ def pair_permutations_sorted_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     ranked = pairs.select(
         "name", "counts", F.row_number().over(Window.orderBy(F.col("counts").desc(), F.col("name").asc())).cast("long").alias("rank")
     )
-    out = fresh_dir(spark, "pair_permutations_sorted")
+    out = job_dir(spark, "pair_permutations_sorted", sf_dir)
     files.write_json(ranked.orderBy("rank"), out)
     return files.read_json(spark, out, tables.extended(NAME_COUNTS, rank="long"))
 
@@ -544,7 +544,7 @@ def quad_permutation_shards_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
     w = Window.partitionBy("shard_i", "shard_j").orderBy(F.col("counts").desc(), F.col("name").asc())
     ranked = sharded.withColumn("shard_rank", F.row_number().over(w).cast("long"))
-    out = fresh_dir(spark, "quad_permutation_shards")
+    out = job_dir(spark, "quad_permutation_shards", sf_dir)
     files.write_json(ranked, out, partition_by=["shard_i", "shard_j"], sort_within=["shard_rank"])
     schema = tables.extended(NAME_COUNTS, shard_rank="long", shard_i="long", shard_j="long")
     return files.read_json(spark, out, schema).select("shard_i", "shard_j", "name", "counts", "shard_rank")

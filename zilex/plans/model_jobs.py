@@ -37,9 +37,7 @@ def category_from_name_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     items = catalog.with_clean_name(
         catalog.distinct_items(catalog.catalog_items(goods).select("goods_id", "goods_category", "item_name"))
     )
-    priors, weights = learn.train_category_model(items)
-    predicted = learn.predict_category(items, priors, weights)
-    return items.select("goods_id", "goods_category").join(predicted, "goods_id").select(
+    return learn.predict_category(items, learn.train_category_model(items)).select(
         "goods_id", "goods_category", "predicted_category", "log_score"
     )
 

@@ -1,8 +1,7 @@
 """The streaming jobs run over a folder of tables, caught up once and stopped.
 
-Checkpoints and sinks live under the shared work root in folders named after the
-input files, so a rerun (or a restart after a stop) resumes from the recorded
-offsets instead of starting over.
+Checkpoints and sinks live under the shared work root in folders named after the job
+and its tables, so a rerun reads only the files that have arrived since.
 """
 
 from __future__ import annotations
@@ -10,50 +9,61 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from zilex.plans import lexicon_jobs
-from zilex.session import input_key, work_dir
+from zilex.session import input_key, job_dir
 from zilex.sources import files, fs, tables
 from zilex.streaming import jobs
 
 
-def _dirs(spark: SparkSession, sf_dir: str, name: str, table: str) -> tuple[str, str]:
-    key = input_key(spark, tables.table_path(sf_dir, table)) + "-" + lexicon_jobs._code_key()
-    root = work_dir(spark, "streams", name, key)
+# Raised when a query changes so that it can't continue from older state.
+STATE_VERSION = 2
+
+
+def _dirs(spark: SparkSession, sf_dir: str, name: str) -> tuple[str, str]:
+    root = job_dir(spark, f"stream_{name}_v{STATE_VERSION}", sf_dir)
     return f"{root}/checkpoint", f"{root}/sink"
 
 
+def _source(spark: SparkSession, sf_dir: str, table: str) -> tuple[str, str | None]:
+    """The folder to watch, and the name of the table's file if it is a single one."""
+    path = tables.table_path(sf_dir, table)
+    return (path, None) if fs.is_folder(spark, path) else tuple(path.rsplit("/", 1))
+
+
 def streaming_char_counts_job(spark: SparkSession, sf_dir: str) -> DataFrame:
-    checkpoint, sink = _dirs(spark, sf_dir, "char_counts", "goods")
-    return jobs.streaming_char_counts(spark, sf_dir, "goods.parquet", checkpoint, sink)
+    checkpoint, sink = _dirs(spark, sf_dir, "char_counts")
+    return jobs.streaming_char_counts(spark, *_source(spark, sf_dir, "goods"), checkpoint, sink)
 
 
 def streaming_top_chars_by_category_job(spark: SparkSession, sf_dir: str) -> DataFrame:
-    checkpoint, sink = _dirs(spark, sf_dir, "top_chars_by_category", "goods")
-    return jobs.streaming_top_chars_by_category(spark, sf_dir, "goods.parquet", checkpoint, sink)
+    checkpoint, sink = _dirs(spark, sf_dir, "top_chars_by_category")
+    return jobs.streaming_top_chars_by_category(spark, *_source(spark, sf_dir, "goods"), checkpoint, sink)
 
 
 def streaming_daily_char_counts_job(spark: SparkSession, sf_dir: str) -> DataFrame:
-    checkpoint, sink = _dirs(spark, sf_dir, "daily_char_counts", "goods")
-    return jobs.streaming_daily_char_counts(spark, sf_dir, "goods.parquet", checkpoint, sink)
+    checkpoint, sink = _dirs(spark, sf_dir, "daily_char_counts")
+    return jobs.streaming_daily_char_counts(spark, *_source(spark, sf_dir, "goods"), checkpoint, sink)
 
 
 def streaming_dictionary_token_counts_job(spark: SparkSession, sf_dir: str) -> DataFrame:
-    checkpoint, sink = _dirs(spark, sf_dir, "dictionary_token_counts", "dict_lines")
-    return jobs.streaming_dictionary_token_counts(spark, sf_dir, "dict_lines.parquet", checkpoint, sink)
+    checkpoint, sink = _dirs(spark, sf_dir, "dictionary_token_counts")
+    return jobs.streaming_dictionary_token_counts(spark, *_source(spark, sf_dir, "dict_lines"), checkpoint, sink)
 
 
 def streaming_catalog_extract_job(spark: SparkSession, sf_dir: str) -> DataFrame:
-    checkpoint, sink = _dirs(spark, sf_dir, "catalog_extract", "goods")
-    return jobs.streaming_catalog_extract(spark, sf_dir, "goods.parquet", checkpoint, sink)
+    checkpoint, sink = _dirs(spark, sf_dir, "catalog_extract")
+    return jobs.streaming_catalog_extract(spark, *_source(spark, sf_dir, "goods"), checkpoint, sink)
 
 
 def streaming_index_upsert_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the build's documents, as they land in a folder, to the stored index.
 
     The build's documents are first exported as JSON files into a landing
-    folder (the stream's source); the stream then upserts them batch by batch.
+    folder (the stream's source); the stream then upserts them batch by batch. A new
+    build, of changed goods or readings, starts from the stored index again.
     """
     docs = lexicon_jobs.lexicon_build_all_job(spark, sf_dir)
-    checkpoint, state = _dirs(spark, sf_dir, "index_upsert", "lexicon_index")
+    inputs = input_key(spark, *(tables.table_path(sf_dir, t) for t in ("goods", "readings", "lexicon_index")))
+    checkpoint, state = _dirs(spark, sf_dir, f"index_upsert_{inputs}")
     landing = state + "-landing"
     if not fs.is_complete(spark, landing):
         files.write_json(docs, landing)

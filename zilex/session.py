@@ -79,18 +79,23 @@ def fresh_dir(spark: SparkSession, *parts: str) -> str:
     return work_dir(spark, *parts, uuid.uuid4().hex)
 
 
+def job_dir(spark: SparkSession, job: str, tables: str) -> str:
+    """Where ``job`` keeps its output or its state for the tables in a folder: the same
+    place in every run, so that a run replaces or continues what the last one left."""
+    return work_dir(spark, job, hashlib.sha256(tables.rstrip("/").encode()).hexdigest()[:16])
+
+
 def input_key(spark: SparkSession, *paths: str) -> str:
     """A short key that changes when any file under the given paths changes.
 
     Used to name the output folder of a resumable build, so that a rerun over the
     same inputs finds its finished steps and a run over new inputs starts afresh.
-    Files are listed through Hadoop's FileSystem API, so this works on any store.
+    Each path is summed up by its store, whatever the number of its files.
     """
-    from zilex.sources.fs import fingerprint
+    from zilex.sources.fs import summary
 
     digest = hashlib.sha256()
     for path in paths:
         digest.update(path.encode())
-        for name, length, mtime in fingerprint(spark, path):
-            digest.update(f"{name}:{length}:{mtime}".encode())
+        digest.update(repr(summary(spark, path)).encode())
     return digest.hexdigest()[:16]

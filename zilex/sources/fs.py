@@ -51,15 +51,15 @@ def read_marker(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def fingerprint(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
-    """``(file, length, modification time)`` of every file under ``path``, sorted;
-    empty when the path does not exist."""
-    fsys, p = _fs_path(spark, path)
-    if not fsys.exists(p):
-        return []
-    out = []
-    files = fsys.listFiles(p, True)
-    while files.hasNext():
-        st = files.next()
-        out.append((st.getPath().toString(), int(st.getLen()), int(st.getModificationTime())))
-    return sorted(out)
+def summary(spark: SparkSession, path: str) -> tuple[int, int, int] | None:
+    """``(bytes, files, modification time)`` of a file or folder; None without one."""
+    fs, p = _fs_path(spark, path)
+    if not fs.exists(p):
+        return None
+    content = fs.getContentSummary(p)
+    return int(content.getLength()), int(content.getFileCount()), int(fs.getFileStatus(p).getModificationTime())
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs_path(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())

@@ -81,8 +81,7 @@ def top_chars_by_category_counts(goods: DataFrame, dict_type: str = settings.DIC
 def daily_char_counts_stream(goods: DataFrame, dict_type: str = settings.DICT_TYPE) -> DataFrame:
     """Running counts per day of change and character.
 
-    Each row counts in the one-day window of its own change time, however late
-    it arrives; there is no watermark, because no late row may be dropped.
+    Each row counts in the UTC day of its own change time, however late it arrives; there is no watermark, because no late row may be dropped.
     """
     items = catalog.with_clean_name(catalog.catalog_items(goods, dict_type)).where(F.col("han_len") > 0)
     chars = items.select(
@@ -90,7 +89,9 @@ def daily_char_counts_stream(goods: DataFrame, dict_type: str = settings.DICT_TY
         F.explode(F.split("clean_name", "")).alias("name"),
     )
     return chars.groupBy("w", "name").agg(F.count(F.lit(1)).alias("counts")).select(
-        F.to_date(F.col("w.start")).alias("day"), "name", "counts"
+        F.date_add(F.lit("1970-01-01").cast("date"), (F.unix_seconds("w.start") / 86400).cast("int")).alias("day"),
+        "name",
+        "counts",
     )
 
 
