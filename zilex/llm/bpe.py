@@ -22,10 +22,10 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Encoded words that a Python worker remembers from batch to batch.
-REMEMBERED = 500_000
+# Encoded words that a task remembers from one group of texts to the next.
+REMEMBERED = 300_000
 # Characters of text whose new words share one trie.
-TOGETHER = 2_000_000
+TOGETHER = 1_000_000
 
 # What the tokenizer file's \s matches; Python's own \s also has U+001C to U+001F.
 _SPACE = re.compile("[\t-\r \x85\xa0  -     　]+")
@@ -64,7 +64,6 @@ class WordBpe:
         self.special_pattern = re.compile(f"({'|'.join(map(re.escape, self.special))})") if self.special else None
         self.fitting: set[int] = set()  # pairs of tokens that may stand side by side
         self.clashing: set[int] = set()  # and pairs that would merge differently
-        self.known: dict[str, bytes] = {}
 
     def _edge(self, token: int, side: int) -> list[tuple[int, float]]:
         """The symbols at one edge of a token while it is built, each with the rank of
@@ -162,17 +161,18 @@ class WordBpe:
             return [p for p in _SPACE.split(text) if p]
         return text.split()
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text, as int32 bytes."""
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
+    def encode(self, texts: list[str], known: dict[str, bytes]) -> list[bytes]:
+        """The ids of each text, as int32 bytes. ``known`` keeps those of words for the
+        next call."""
+        if len(known) > REMEMBERED:
+            known.clear()
         sections = [self._sections(text) for text in texts]
         words = {piece: self._words(piece) for piece in set().union(*sections).difference(self.special)}
-        new = {w for own in words.values() for w in own}.difference(self.known)
+        new = {w for own in words.values() for w in own}.difference(known)
         for word, ids in self.encode_words(new).items():
-            self.known[word] = array("i", ids).tobytes()
+            known[word] = array("i", ids).tobytes()
         pieces = {token: array("i", [i]).tobytes() for token, i in self.special.items()}
-        pieces |= {piece: b"".join([self.known[w] for w in own]) for piece, own in words.items()}
+        pieces |= {piece: b"".join([known[w] for w in own]) for piece, own in words.items()}
         return [b"".join([pieces[p] for p in section]) for section in sections]
 
     def decode(self, ids: np.ndarray) -> str:
@@ -197,10 +197,10 @@ def _groups(batch: pa.Array) -> Iterator[list[str]]:
 
 def _encoder(tokenizer_json):
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        model = _model(tokenizer_json.value)
+        model, known = _model(tokenizer_json.value), {}
         for batch in batches:
             for texts in _groups(batch):
-                ids = model.encode(texts)
+                ids = model.encode(texts, known)
                 ends = np.cumsum([0, *(len(i) // 4 for i in ids)], dtype=np.int32)
                 yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), np.int32)))
 
