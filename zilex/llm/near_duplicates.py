@@ -88,12 +88,12 @@ class Frequencies:
 def _frequencies(docs: DataFrame, text_col: str) -> Frequencies:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = list(shingle_sets(batch.column(0)))
-            tokens, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *sets]), return_counts=True)
-            often = counts >= FREQUENT_IN_BATCH
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(tokens[often].view(np.int64)), pa.array(counts[often])], ["token", "n"]
-            )
+            tokens = np.concatenate([np.zeros(0, np.uint64), *shingle_sets(batch.column(0))])
+            tokens.sort()
+            later = FREQUENT_IN_BATCH - 1
+            often = np.unique(tokens[later:][tokens[later:] == tokens[: len(tokens) - later]])
+            counts = np.searchsorted(tokens, often, "right") - np.searchsorted(tokens, often)
+            yield pa.RecordBatch.from_arrays([pa.array(often.view(np.int64)), pa.array(counts)], ["token", "n"])
 
     top = (
         docs.select(text_col)
