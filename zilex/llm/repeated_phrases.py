@@ -191,7 +191,8 @@ def _without(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Adds n_words, n_removed and kept_text (the kept words joined by one space).
+    """One row per document: its id, n_words, n_removed and kept_text (the kept words
+    joined by one space).
 
     Words stand between ASCII white space and are compared unchanged. Documents are in
     the order of their ids, which must be whole numbers; a row without an id is left
@@ -233,9 +234,11 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         .agg(F.flatten(F.collect_list("ranges")).alias("removed"))
     )
     kind = "struct<n_words:bigint,n_removed:bigint,kept_text:string>"
-    return (
-        docs.join(removed.withColumnRenamed("id", "_id"), F.col(id_col).cast("long") == F.col("_id"), "left")
-        .withColumn("_left", F.arrow_udf(_without, kind)(text_col, "removed"))
-        .withColumns({c: F.col("_left")[c] for c in ("n_words", "n_removed", "kept_text")})
-        .drop("_id", "removed", "_left")
-    )
+
+    def left(rows: DataFrame) -> DataFrame:
+        return rows.select(F.col("id").alias(id_col), F.arrow_udf(_without, kind)("text", "removed").alias("left")).select(id_col, "left.*")
+
+    # The texts are shuffled by id once, for this join and for the ones above.
+    without_id = docs.where(F.col(id_col).isNull()).select(F.lit(None).cast("long").alias("id"), F.col(text_col).alias("text"))
+    nothing = F.lit(None).cast("array<struct<start:int,end:int>>")
+    return left(texts.join(removed, "id", "left")).unionByName(left(without_id.withColumn("removed", nothing)))
