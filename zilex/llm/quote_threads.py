@@ -71,25 +71,27 @@ def _first_messages(replies: DataFrame) -> DataFrame:
     """Follows (id, reply_to) up to the first message: id, conversation, depth.
 
     Every step doubles the distance covered, so a chain of n replies takes log2(n)
-    steps. Each step is checkpointed, which also survives lost executors."""
-    paths = replies.select("id", F.col("reply_to").alias("conversation"), F.lit(1).alias("depth")).checkpoint()
+    steps; a message that has reached its first one takes no further part. Each step is
+    checkpointed, which also survives lost executors."""
+    start = [F.col("reply_to").alias("conversation"), F.lit(1).alias("depth"), F.lit(True).alias("moved")]
+    paths = replies.select("id", *start).checkpoint()
     while True:
         above = paths.select(
             F.col("id").alias("conversation"), F.col("conversation").alias("higher"), F.col("depth").alias("more")
         )
         longer = (
-            paths.join(above, "conversation", "left")
+            paths.where("moved")
+            .join(above, "conversation", "left")
             .select(
                 "id",
                 F.coalesce("higher", "conversation").alias("conversation"),
                 (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
                 F.col("higher").isNotNull().alias("moved"),
             )
-            .checkpoint()
         )
-        paths = longer.drop("moved")
-        if longer.where("moved").isEmpty():
-            return paths
+        paths = longer.unionByName(paths.where("NOT moved")).checkpoint()
+        if paths.where("moved").isEmpty():
+            return paths.drop("moved")
 
 
 def build_conversations(
