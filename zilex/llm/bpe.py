@@ -22,6 +22,8 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from zilex.llm.sizes import limit_batches
+
 # Encoded words that a task remembers from one group of texts to the next.
 REMEMBERED = 300_000
 # Characters of text whose new words share one trie.
@@ -225,6 +227,7 @@ def encode_texts(docs: DataFrame, tokenizer_json: str, text_col: str = "text") -
     Null and empty texts have no ids. The file's special tokens are recognised inside
     texts, as its library does; none are added.
     """
+    limit_batches(docs.sparkSession)
     model = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
     return docs.withColumn("token_ids", _encoder(model)(text_col))
 
@@ -232,5 +235,6 @@ def encode_texts(docs: DataFrame, tokenizer_json: str, text_col: str = "text") -
 def decode_ids(docs: DataFrame, tokenizer_json: str, ids_col: str | Column = "token_ids") -> DataFrame:
     """Adds ``decoded``: the tokens of ``ids_col`` joined by spaces, with their word-end
     marks, which is how a file without a decoder decodes. Null ids give null."""
+    limit_batches(docs.sparkSession)
     model = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
     return docs.withColumn("decoded", _decoder(model)(ids_col))

@@ -25,6 +25,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from zilex.llm.sizes import limit_batches
+
 WINDOW = 13
 SHARD_CHARS = 8_000_000
 # A document is contaminated when one word in this many is part of a benchmark item.
@@ -180,6 +182,7 @@ def find_benchmark_text(
     Without items every document is clean.
     """
     spark = docs.sparkSession
+    limit_batches(spark)
     shards = _shards(benchmark, item_col, item_text_col, shard_chars)
     scanned = docs
     found = []

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 
 # Bytes of text hashed together; a longer text is hashed alone.
-BLOCK_BYTES = 1_000_000
+BLOCK_BYTES = 200_000
 
 _SPACES = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _LOWER = np.where((np.arange(256) >= 65) & (np.arange(256) <= 90), np.arange(256) + 32, np.arange(256))

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zilex.llm.hashing import Words, hash_words
+from zilex.llm.sizes import limit_batches
 
 # Labelled documents that training reads at most, chosen by a hash of their id.
 FIT_DOCUMENTS = 4000
@@ -201,6 +202,7 @@ def score_quality(docs: DataFrame, crf: LineCrf, text_col: str = "text", good: f
 
     Whole texts are read. Texts without any word, null ones among them, score 0.
     """
+    limit_batches(docs.sparkSession)
     model = docs.sparkSession.sparkContext.broadcast(crf)
 
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -24,15 +24,16 @@ from pyspark.sql import functions as F
 
 from zilex.llm.components import connected_components
 from zilex.llm.hashing import hash_runs, hash_words
-from zilex.llm.sizes import small_side
+from zilex.llm.sizes import limit_batches, small_side
 from zilex.session import checkpoint_root
 
 SHINGLE_WORDS = 5
 # Tokens whose frequency is known to every task; others count as rare. The bound
 # changes the order of tokens and so the cost, never the result.
 KNOWN_FREQUENT = 200_000
-# A token is reported by a batch of documents from this many on.
-FREQUENT_IN_BATCH = 8
+# Tokens counted together, and how many times one must be among them to be reported.
+COUNTED_TOGETHER = 2_000_000
+FREQUENT_TOGETHER = 8
 # Shared tokens that a prefix may ask for at most.
 MOST_SHARED = 32
 # Cost of verifying a pair, in tokens compared.
@@ -86,14 +87,24 @@ class Frequencies:
 
 
 def _frequencies(docs: DataFrame, text_col: str) -> Frequencies:
+    def often(sets: list[np.ndarray]) -> pa.RecordBatch:
+        tokens = np.concatenate([np.zeros(0, np.uint64), *sets])
+        tokens.sort()
+        later = FREQUENT_TOGETHER - 1
+        found = np.unique(tokens[later:][tokens[later:] == tokens[: len(tokens) - later]])
+        counts = np.searchsorted(tokens, found, "right") - np.searchsorted(tokens, found)
+        return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)], ["token", "n"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sets, size = [], 0
         for batch in batches:
-            tokens = np.concatenate([np.zeros(0, np.uint64), *shingle_sets(batch.column(0))])
-            tokens.sort()
-            later = FREQUENT_IN_BATCH - 1
-            often = np.unique(tokens[later:][tokens[later:] == tokens[: len(tokens) - later]])
-            counts = np.searchsorted(tokens, often, "right") - np.searchsorted(tokens, often)
-            yield pa.RecordBatch.from_arrays([pa.array(often.view(np.int64)), pa.array(counts)], ["token", "n"])
+            for shingles in shingle_sets(batch.column(0)):
+                sets.append(shingles)
+                size += len(shingles)
+                if size >= COUNTED_TOGETHER:
+                    yield often(sets)
+                    sets, size = [], 0
+        yield often(sets)
 
     top = (
         docs.select(text_col)
@@ -232,6 +243,7 @@ def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     document with several texts. Empty tables give no rows.
     """
     checkpoint_root(docs.sparkSession)
+    limit_batches(docs.sparkSession)
     frequencies = docs.sparkSession.sparkContext.broadcast(_frequencies(docs, text_col))
     nodes = (
         _describe(docs, id_col, text_col, frequencies)

@@ -22,6 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from zilex.llm.sizes import limit_batches
+
 KINDS = ("assign", "access", "hex")
 
 _NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
@@ -177,5 +179,6 @@ def scan_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
     layer is 0 for what stands in the text as it is, else how many encodings deep it
     was found. Null and empty texts give an empty array.
     """
+    limit_batches(docs.sparkSession)
     scan = F.arrow_udf(_scan, "array<struct<kind:string,start:int,end:int,layer:int>>")
     return docs.withColumn("secrets", scan(text_col))
