@@ -14,7 +14,7 @@ sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 from zilex.session import local_session  # noqa: E402
 
 DATA = os.environ["TEST_DATA_DIR"]
-VIEWS = ("goods", "dict_lines", "readings", "lexicon_index")
+VIEWS = ("goods", "goods_changes", "dict_lines", "readings", "lexicon_index")
 
 
 def data_dir(name: str) -> str:

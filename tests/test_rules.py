@@ -202,3 +202,15 @@ def test_beam_matches_plain_model(spark, items, beam):
     got = category_words_beam(items, max_len=6, beam=beam, min_count=1)
     want = _beam_by_hand(SMALL_GOODS, 6, beam, 50, 1)
     assert rows(got, "goods_category", "name", "counts", "name_len") == want
+
+
+def test_changes_end_in_the_same_rows_in_any_order(spark):
+    goods = spark.createDataFrame([(1, "old"), (1, "old"), (2, "kept"), (2, "kept")], "goods_id long, item_name string")
+    first = spark.createDataFrame([(5, 1, "newest"), (3, 3, "added")], "change_no long, goods_id long, item_name string")
+    late = spark.createDataFrame([(4, 1, "older"), (6, 3, None)], first.schema)
+    wanted = [(1, "newest"), (2, "kept"), (2, "kept"), (3, None)]
+    for batches in ([first, late], [late, first], [first, late, first], [first.union(late)]):
+        table = goods
+        for batch in batches:
+            table = catalog.apply_changes(table, batch)
+        assert sorted(table.select("goods_id", "item_name").collect(), key=lambda r: r.goods_id) == wanted

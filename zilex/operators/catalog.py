@@ -182,3 +182,23 @@ def category_profile(
         F.col("han_chars").cast("long"),
         F.coalesce(F.col("distinct_chars"), F.lit(0)).cast("long").alias("distinct_chars"),
     )
+
+
+def apply_changes(goods: DataFrame, changes: DataFrame) -> DataFrame:
+    """``goods`` brought up to date: a changed item has one row with its latest values.
+
+    The latest change of an item has the highest ``change_no``, whatever batch brought it.
+    The result keeps that number (null for unchanged rows), so it can be passed as
+    ``goods`` again: batches that come late, twice or in any order end in the same rows.
+    Changes of unknown items add them; unchanged rows stay, once per occurrence.
+    """
+    if "change_no" not in goods.columns:
+        goods = goods.withColumn("change_no", F.lit(None).cast("long"))
+    applied = goods.where(F.col("change_no").isNotNull()).unionByName(changes.select(*goods.columns))
+    latest = (
+        applied.groupBy("goods_id")
+        .agg(F.max_by(F.struct(*goods.columns), "change_no").alias("item"))
+        .select("item.*")
+    )
+    untouched = goods.where(F.col("change_no").isNull()).join(latest.select("goods_id"), "goods_id", "left_anti")
+    return untouched.select(*goods.columns).unionByName(latest)

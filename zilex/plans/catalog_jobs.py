@@ -310,3 +310,11 @@ def incremental_extract_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     rows = files.read_json(spark, f"{out_root}/window=*", CHANGED_ITEMS)
     latest = rows.groupBy("goods_id").agg(F.max_by(F.struct("item_name", "goods_category", "change_time"), "change_time").alias("row"))
     return latest.select("goods_id", "row.*")
+
+
+def catalog_apply_changes_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The goods table with all delivered changes, written as a table that later builds read."""
+    out = job_dir(spark, "catalog_apply_changes", sf_dir)
+    changes = tables.read_table(spark, sf_dir, "goods_changes")
+    catalog.apply_changes(tables.read_goods(spark, sf_dir), changes).write.mode("overwrite").parquet(out)
+    return spark.read.schema(tables.GOODS).parquet(out)

@@ -20,6 +20,11 @@ GOODS = T.StructType(
     ]
 )
 
+# Changed goods rows; a higher change_no is a later change.
+GOODS_CHANGES = T.StructType(
+    [T.StructField("change_no", T.LongType()), T.StructField("batch_no", T.LongType()), *GOODS.fields]
+)
+
 DICT_LINES = T.StructType(
     [
         T.StructField("file_name", T.StringType()),
@@ -103,6 +108,7 @@ def extended(schema: T.StructType, **columns: str) -> T.StructType:
 
 TABLE_SCHEMAS = {
     "goods": GOODS,
+    "goods_changes": GOODS_CHANGES,
     "dict_lines": DICT_LINES,
     "readings": READINGS,
     "lexicon_index": LEXICON_INDEX,
