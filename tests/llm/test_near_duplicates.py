@@ -61,6 +61,27 @@ def test_groups_equal_those_of_all_pairs(spark):
     assert found_groups(spark.createDataFrame(rows, "doc_id long, text string")) == expected_groups(rows)
 
 
+def lengthened_copies():
+    """Made-up texts: copies that have words of their own at the end, or lack some."""
+    rng = random.Random(7)
+    rows = []
+    for base in range(8):
+        words = [f"w{base}_{i}" for i in range(rng.choice([94, 60, 150]) if base else 94)]
+        rows.append((len(rows), " ".join(words)))
+        for copy in range(9):
+            more = 10 if base == 0 else rng.randrange(len(words) // 4)
+            own = [f"x{base}_{copy}_{i}" for i in range(more)]
+            cut = rng.randrange(len(words) // 5) if base % 2 else 0
+            rows.append((len(rows), " ".join(words[: len(words) - cut] + own)))
+    return rows
+
+
+def test_texts_of_different_length_are_linked(spark):
+    rows = lengthened_copies()
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    assert found_groups(docs) == expected_groups(rows)
+
+
 @pytest.mark.parametrize("folder", ["sf0.01"])
 def test_groups_of_documents(spark, folder):
     docs = spark.read.parquet(f"{data_dir(folder)}/documents.parquet").select("doc_id", "text")

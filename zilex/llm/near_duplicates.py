@@ -170,10 +170,11 @@ def _verify(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str) -> Da
 
 
 def _postings(nodes: DataFrame) -> DataFrame:
-    """(token, node, n, shared, common, rest) for the prefix tokens that several nodes hold.
+    """(token, node, n, shared, own, rest, beyond) for the prefix tokens that several nodes hold.
 
-    rest counts the node's tokens after this one in the common order. common is the node's set size without the prefix tokens that no other node has: more
-    it can't share with anyone."""
+    rest counts the node's tokens after this one in the common order, beyond those after
+    its prefix. own counts its prefix tokens that no other prefix holds. Another set may
+    still hold them after its prefix, so own only ranks nodes and never rules out a pair."""
     under_token = Window.partitionBy("token").orderBy("node")
     postings = (
         nodes.select("node", "n_shingles", "shared", F.size("prefix").alias("n_prefix"), F.posexplode("prefix").alias("place", "token"))
@@ -182,31 +183,41 @@ def _postings(nodes: DataFrame) -> DataFrame:
         .drop("before", "after")
         .checkpoint()
     )
-    common = postings.groupBy("node").agg(
-        (F.first("n_shingles") - F.first("n_prefix") + F.count("*")).alias("common")
-    )
-    return (
-        postings.join(common, "node")
-        .where(5 * F.col("common") >= 4 * F.col("n_shingles"))
-        .select("token", "node", F.col("n_shingles").alias("n"), "shared", "common", (F.col("n_shingles") - F.col("place") - 1).alias("rest"))
+    own = postings.groupBy("node").agg((F.first("n_prefix") - F.count("*")).alias("own"))
+    return postings.join(own, "node").selectExpr(
+        "token", "node", "n_shingles AS n", "shared", "own", "n_shingles - place - 1 AS rest", "n_shingles - n_prefix AS beyond"
     )
 
 
-# Sets of n_a and n_b tokens are 0.8 similar from 4/9 of their sum in common.
-_POSSIBLE = "9 * least(common_a, common_b) >= 4 * (n_a + n_b)"
+# Sets of n_a and n_b tokens are 0.8 similar from 4/9 of their sum in common. Up to a
+# token that both hold, they share at most what the one with fewer tokens has there, and
+# likewise after it.
+_POSSIBLE = "9 * (least(n_a - rest_a, n_b - rest_b) + least(rest_a, rest_b)) >= 4 * (n_a + n_b)"
+# Up to where the first of two prefixes ends, all common tokens are in both and thus
+# found; after it, that prefix's set has only the tokens beyond its prefix.
+_ENOUGH = "9 * (found + beyond) >= 4 * total"
 
 
 def _link_to_first(postings: DataFrame) -> DataFrame:
     """Pairs of each node with the first one under each of its tokens: the one with
-    the fewest tokens of its own, to which most of a group of near copies is similar."""
-    under_token = Window.partitionBy("token").orderBy(F.col("n") - F.col("common"), "node")
-    first = F.first(F.struct("node", "n", "common")).over(under_token)
+    the fewest tokens of its own, to which most of a group of near copies is similar.
+    Pairs missed here, as another node is the first under some of their tokens, are left
+    to _unjoined_pairs."""
+    under_token = Window.partitionBy("token").orderBy("own", "node")
+    columns = ["node", "n", "rest", "beyond"]
+    first = F.first(F.struct(*columns)).over(under_token)
     return (
-        postings.select(F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("common").alias("common_b"), first.alias("first"))
-        .select(F.col("first.node").alias("a"), F.col("first.n").alias("n_a"), F.col("first.common").alias("common_a"), "b", "n_b", "common_b")
-        .where(f"a != b AND {_POSSIBLE}")
+        postings.select(*(F.col(c).alias(f"{c}_b") for c in columns), first.alias("first"))
+        .select(*(F.col(f"first.{c}").alias(f"{c}_a") for c in columns), *(f"{c}_b" for c in columns))
+        .where(f"node_a != node_b AND {_POSSIBLE}")
+        .groupBy(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
+        .agg(
+            F.count("*").alias("found"),
+            F.first(F.greatest("beyond_a", "beyond_b")).alias("beyond"),
+            F.first(F.col("n_a") + F.col("n_b")).alias("total"),
+        )
+        .where(_ENOUGH)
         .select("a", "b")
-        .distinct()
     )
 
 
@@ -216,7 +227,7 @@ def _unjoined_pairs(postings: DataFrame, components: DataFrame) -> DataFrame:
     placed = postings.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     split = placed.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     placed = placed.join(split.where("low < high").select("token"), "token").checkpoint()
-    columns = ["node", "n", "shared", "common", "rest", "component"]
+    columns = ["node", "n", "shared", "rest", "beyond", "component"]
     left, right = (placed.select("token", *(F.col(c).alias(f"{c}_{side}") for c in columns)) for side in "ab")
     return (
         left.join(right, "token")
@@ -226,9 +237,10 @@ def _unjoined_pairs(postings: DataFrame, components: DataFrame) -> DataFrame:
             F.count("*").alias("found"),
             F.first(F.least("shared_a", "shared_b")).alias("least"),
             F.least(F.min("rest_a"), F.min("rest_b")).alias("rest"),
+            F.first(F.greatest("beyond_a", "beyond_b")).alias("beyond"),
             F.first(F.col("n_a") + F.col("n_b")).alias("total"),
         )
-        .where("found >= least AND 9 * (found + rest) >= 4 * total")
+        .where(f"found >= least AND 9 * (found + rest) >= 4 * total AND {_ENOUGH}")
         .select("a", "b")
     )
 
