@@ -14,9 +14,11 @@ import binascii
 import bz2
 import lzma
 import re
+import unicodedata
 import zlib
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -34,6 +36,8 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 # Wherever a long enough hex run, access key or base64 value stands, so does this.
 _LONG = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+# The next line of a base64 value that is broken into lines.
+_NEXT_LINE = re.compile(r"[ \t]*\r?\n[ \t]*([A-Za-z0-9+/_-]++={0,2})")
 _URL = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _UNICODE = re.compile(r"\\u\{([0-9A-Fa-f]{1,6})\}|\\U([0-9A-Fa-f]{8})|\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})")
 
@@ -57,32 +61,52 @@ def find_plain(text: str, long_runs: list[re.Match]) -> Iterator[tuple[str, int,
             yield "hex", *m.span()
 
 
+def _unpack(data: bytes, unpacker: Callable) -> bytes:
+    """All members of compressed data, up to the first that is damaged."""
+    parts = []
+    while data:
+        member = unpacker()
+        try:
+            parts.append(member.decompress(data))
+        except (zlib.error, OSError, lzma.LZMAError, EOFError):
+            break
+        data = member.unused_data.lstrip(b"\0")  # members may be padded
+    return b"".join(parts)
+
+
+def _is_text(text: str) -> bool:
+    """Whether at most a tenth of the characters are controls or unassigned."""
+    if text.isprintable():
+        return text != ""
+    odd = sum(c not in "\t\n\r" and unicodedata.category(c) in ("Cc", "Cn", "Co") for c in text)
+    return 10 * odd <= len(text)
+
+
 def _plain_text(data: bytes) -> str | None:
     """The text that bytes hold, unpacked as often as they are compressed; None if none."""
     seen = set()
     while data not in seen:
         seen.add(data)
-        try:
-            if data[:2] == b"\x1f\x8b":
-                data = zlib.decompressobj(31).decompress(data)
-            elif data[:1] == b"\x78" and len(data) > 2 and int.from_bytes(data[:2]) % 31 == 0:
-                data = zlib.decompressobj().decompress(data)
-            elif data[:3] == b"BZh":
-                data = bz2.BZ2Decompressor().decompress(data)
-            elif data[:6] == b"\xfd7zXZ\x00":
-                data = lzma.LZMADecompressor().decompress(data)
-        except (zlib.error, OSError, lzma.LZMAError, EOFError):
-            pass
+        if data[:2] == b"\x1f\x8b":
+            data = _unpack(data, lambda: zlib.decompressobj(31)) or data
+        elif data[:1] == b"\x78" and len(data) > 2 and int.from_bytes(data[:2]) % 31 == 0:
+            data = _unpack(data, zlib.decompressobj) or data
+        elif data[:3] == b"BZh":
+            data = _unpack(data, bz2.BZ2Decompressor) or data
+        elif data[:6] == b"\xfd7zXZ\x00":
+            data = _unpack(data, lzma.LZMADecompressor) or data
     try:
         text = data.decode("utf-8")
     except UnicodeDecodeError:
         return None
-    return text if text and all(c.isprintable() or c in "\t\n\r" for c in text) else None
+    return text if _is_text(text) else None
 
 
-def _from_base64(run: re.Match) -> tuple[str, Origin] | None:
-    """What a base64 value holds. Plain ASCII is traced to its own characters."""
-    body = run[0].rstrip("=").replace("-", "+").replace("_", "/")
+def _from_base64(layer: str, lines: list[Span]) -> tuple[str, Origin] | None:
+    """What a base64 value on one or more lines holds. Plain ASCII is traced to its own
+    characters."""
+    value = "".join(layer[a:b] for a, b in lines)
+    body = value.rstrip("=").replace("-", "+").replace("_", "/")
     try:
         data = base64.b64decode(body + "=" * (-len(body) % 4))
     except binascii.Error:
@@ -90,10 +114,38 @@ def _from_base64(run: re.Match) -> tuple[str, Origin] | None:
     text = _plain_text(data)
     if text is None:
         return None
-    start, end = run.span()
     if text.isascii() and len(text) == len(data):
-        return text, lambda a, b: (start + a * 4 // 3, min(end, start - (-b * 4 // 3)))
-    return text, lambda a, b: (start, end)
+        begins = list(accumulate((b - a for a, b in lines[:-1]), initial=0))
+
+        def place(i: int) -> int:
+            line = bisect_right(begins, i) - 1
+            return lines[line][0] + i - begins[line]
+
+        return text, lambda a, b: (place(a * 4 // 3), place(min(len(value), -(-b * 4 // 3)) - 1) + 1)
+    return text, lambda a, b: (lines[0][0], lines[-1][1])
+
+
+def _from_wrapped_base64(layer: str, long_runs: list[re.Match]) -> Iterator[tuple[str, Origin]]:
+    """What base64 values hold that are broken into lines, all of one length but the
+    first and the last. A word on the line before or after a value is not part of it."""
+    done = 0
+    for run in long_runs:
+        if run.start() < done:
+            continue
+        lines = [run.span()]
+        while layer[lines[-1][1] - 1] != "=" and (m := _NEXT_LINE.match(layer, lines[-1][1])):
+            lines.append(m.span(1))
+            (a, b), (c, d) = lines[-2:]
+            if len(lines) > 2 and d - c != b - a:
+                break
+        if len(lines) == 1:
+            continue
+        done = lines[-1][0]
+        for part in (lines, lines[:-1], lines[1:], lines[1:-1]):
+            if len(part) > 1 and (found := _from_base64(layer, part)):
+                done = part[-1][1]
+                yield found
+                break
 
 
 def _url_bytes(m: re.Match) -> str:
@@ -147,7 +199,9 @@ def find_secrets(text: str) -> list[tuple[str, int, int, int]]:
         long_runs = list(_LONG.finditer(layer))
         for kind, a, b in find_plain(layer, long_runs):
             found.setdefault((kind, *origin(a, b)), depth)
-        inner = [_from_base64(run) for run in long_runs]
+        # Each line may also be a value of its own.
+        inner = [_from_base64(layer, [run.span()]) for run in long_runs]
+        inner += _from_wrapped_base64(layer, long_runs)
         if "%" in layer:
             inner.append(_unescape(layer, _URL, _url_bytes))
         if "\\" in layer:
