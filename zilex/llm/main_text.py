@@ -49,30 +49,54 @@ _BESIDE = {
     "recommended", "comment", "comments", "disqus", "respond", "replies", "reactions", "widget", "pagination", "pager",
     "tags", "toolbar", "hidden",
 }
+# An element marked so is still kept if it holds more than this share of the page's text
+# outside links: by a whole name, such as "sidebar", or by a part of one, as in "has-sidebar".
+_MOST_BY_NAME, _MOST_BY_PART = 0.9, 0.5
 
 
 class Element:
-    __slots__ = ("tag", "parent", "content", "chars", "tags", "link_chars", "link_tags", "density", "density_sum")
+    __slots__ = ("tag", "parent", "content", "chars", "tags", "link_chars", "link_tags", "density", "density_sum", "most")
 
-    def __init__(self, tag: str, parent: Element | None):
-        self.tag, self.parent = tag, parent
+    def __init__(self, tag: str, parent: Element | None, most: float | None = None):
+        self.tag, self.parent, self.most = tag, parent, most
         self.content: list[Element | str] = []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.density_sum = 0.0
 
 
-def _is_beside(tag: str, attributes: str, inside_article: bool) -> bool:
-    if tag in _ASIDE or tag == "header" and not inside_article:
-        return True
+def _most_beside(tag: str, attributes: str) -> float | None:
+    """The share of the page's text up to which an element is left out for what its
+    attributes say; None if they don't mark it."""
     if not attributes.strip() or tag in ("body", "html", "article", "main"):
-        return False
+        return None
+    most = None
     for m in _ATTRIBUTE.finditer(attributes):
         name, value = m[1].lower(), (m[2] or m[3] or m[4] or "").lower()
-        if name in ("class", "id", "role") and not _BESIDE.isdisjoint(re.split(r"[\s_-]+", value)):
-            return True
         if name == "hidden" or name == "aria-hidden" and value == "true" or name == "style" and "display:none" in value.replace(" ", ""):
-            return True
-    return False
+            return 1
+        if name in ("class", "id", "role"):
+            if not _BESIDE.isdisjoint(value.split()):
+                most = _MOST_BY_NAME
+            elif not _BESIDE.isdisjoint(re.split(r"[\s_-]+", value)):
+                most = most or _MOST_BY_PART
+    return most
+
+
+def _leave_out_beside(root: Element) -> None:
+    """Removes the marked elements that hold neither an article nor most of the text."""
+    nodes = _elements(root)
+    plain = dict.fromkeys(nodes, 0)
+    holds_article = set()
+    for node in reversed(nodes):
+        if node.tag != "a":
+            plain[node] += sum(len(" ".join(x.split())) for x in node.content if isinstance(x, str))
+            if node.parent:
+                plain[node.parent] += plain[node]
+        if node.parent and (node.tag in ("article", "main") or node in holds_article):
+            holds_article.add(node.parent)
+    left_out = {n for n in nodes if n.most and n not in holds_article and plain[n] <= n.most * plain[root]}
+    for parent in {n.parent for n in left_out}:
+        parent.content = [x for x in parent.content if x not in left_out]
 
 
 def parse(page: str) -> Element:
@@ -81,6 +105,7 @@ def parse(page: str) -> Element:
     root = at = Element("html", None)
     skipping = 0  # open elements inside one that is left out
     skipped = ""
+    marked = False
     place = 0
     while True:
         m = _TOKEN.search(page, place)
@@ -88,7 +113,7 @@ def parse(page: str) -> Element:
         if text and not skipping:
             at.content.append(html.unescape(text))
         if not m:
-            return root
+            break
         place = m.end()
         if not m[2]:
             continue
@@ -126,12 +151,16 @@ def parse(page: str) -> Element:
         node, inside = at, False
         while node and not inside:
             inside, node = node.tag in ("article", "main"), node.parent
-        if tag != "head" and _is_beside(tag, m[3], inside):
+        if tag != "head" and (tag in _ASIDE or tag == "header" and not inside):
             skipping, skipped = 1, tag
             continue
         if tag in ("html", "head", "body"):
             continue
-        at.content.append(at := Element(tag, at))
+        at.content.append(at := Element(tag, at, most := _most_beside(tag, m[3])))
+        marked = marked or most is not None
+    if marked:
+        _leave_out_beside(root)
+    return root
 
 
 def _elements(root: Element) -> list[Element]:
