@@ -11,7 +11,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zilex.llm import bpe, decontaminate, exact_dedup, likelihood, line_quality, main_text, near_duplicates, repeated_phrases, secrets
+from zilex.llm import (
+    bpe,
+    decontaminate,
+    exact_dedup,
+    likelihood,
+    line_quality,
+    main_text,
+    near_duplicates,
+    repeated_phrases,
+    secrets,
+    whitening,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -136,3 +147,25 @@ def extract_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page."""
     pages = _table(spark, folder, "pages").select("page_id", "url", "html")
     return main_text.extract_main_text(pages).select("page_id", "url", "text", "n_chars")
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usable embedding along the principal components, scaled to unit variance:
+    one row per vector and component."""
+    vectors = _table(spark, folder, "embeddings").select("vec_id", "embedding")
+    model = whitening.fit_whitening(vectors)
+    columns = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+    if model is None or not len(model.variances):
+        return spark.createDataFrame([], columns)
+    explained = F.array(*(F.lit(float(share)) for share in model.explained))
+    return whitening.whiten(vectors, model).select(
+        "vec_id", F.expr("try_cast(deviation AS long)").alias("deviation"), F.posexplode("whitened").alias("at", "whitened")
+    ).select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.element_at(explained, F.col("at") + 1).alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
