@@ -34,7 +34,7 @@ _SPACE = re.compile("[\t-\r \x85\xa0  -     　]+")
 _NOT_SPACE = "\x1c\x1d\x1e\x1f"
 
 
-def _byte_letters() -> dict[int, str]:
+def byte_letters() -> dict[int, str]:
     """The printable character that stands for each byte in byte-level vocabularies:
     itself where it is visible, else the next free one from U+0100."""
     visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -61,7 +61,7 @@ class WordBpe:
             pair = self.vocab[left], self.vocab[right]
             self.ranks[pair] = rank
             self.parts.setdefault(self.vocab[left + right], pair)
-        self.letters = _byte_letters()
+        self.letters = byte_letters()
         self.word = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.special_pattern = re.compile(f"({'|'.join(map(re.escape, self.special))})") if self.special else None
         self.fitting: set[int] = set()  # pairs of tokens that may stand side by side

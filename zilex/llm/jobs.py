@@ -21,8 +21,10 @@ from zilex.llm import (
     near_duplicates,
     repeated_phrases,
     secrets,
+    token_alignment,
     whitening,
 )
+from zilex.session import job_dir
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -45,6 +47,17 @@ def word_tokenizer(folder: str | None = None) -> str:
         return f.read()
 
 
+def two_tokenizers(folder: str | None = None) -> tuple[str, bytes]:
+    """The byte-level BPE tokenizer's JSON text and the piece model in ``folder``, which
+    defaults to the environment's TOKENIZER_DIR."""
+    folder = folder or os.environ["TOKENIZER_DIR"]
+    with (
+        open(os.path.join(folder, "byte_bpe_50k.json"), encoding="utf-8") as tokenizer,
+        open(os.path.join(folder, "piece_bpe_32k.model"), "rb") as model,
+    ):
+        return tokenizer.read(), model.read()
+
+
 def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts and digests of the ids and the decoded text of every document."""
     tokenizer = word_tokenizer()
@@ -169,3 +182,24 @@ def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
         F.element_at(explained, F.col("at") + 1).alias("explained"),
         F.lit(model.identity_error).alias("identity_error"),
     )
+
+
+def align_document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How two tokenizers' tokens match in every document, and how usual the matches are.
+
+    The aligned documents are kept as Parquet, so that texts are encoded once."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    aligned = token_alignment.align_texts(docs, *two_tokenizers()).select(
+        "doc_id",
+        "aligned.n_a",
+        "aligned.n_b",
+        "aligned.n_groups",
+        "aligned.n_links",
+        F.when(F.col("aligned.groups") == "", "").otherwise(_sha256("aligned.groups")).alias("groups_sha256"),
+        "aligned.pairs",
+    )
+    path = job_dir(spark, "aligned_tokens", folder)
+    aligned.write.mode("overwrite").parquet(path)
+    return token_alignment.score_links(spark.read.parquet(path)).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
