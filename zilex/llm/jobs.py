@@ -15,6 +15,7 @@ from zilex.llm import (
     bpe,
     decontaminate,
     exact_dedup,
+    language,
     likelihood,
     line_quality,
     main_text,
@@ -203,3 +204,17 @@ def align_document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return token_alignment.score_links(spark.read.parquet(path)).select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
     )
+
+
+def identify_document_language(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learnt from the documents outside the held-out
+    quarter."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", "lang")
+    model = language.train_language(docs.where(~held_out("doc_id", 4, 2)))
+    return language.identify_language(docs.select("doc_id", "text"), model).select(
+        "doc_id",
+        held_out("doc_id", 4, 2).alias("held_out"),
+        F.col("language").alias("lang_pred"),
+        F.col("language_score").alias("score"),
+        F.col("language_reliable").alias("reliable"),
+    )
