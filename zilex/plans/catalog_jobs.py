@@ -313,8 +313,13 @@ def incremental_extract_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def catalog_apply_changes_job(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The goods table with all delivered changes, written as a table that later builds read."""
+    """The goods table with all delivered changes, written as a table that later builds read.
+
+    The table also keeps the number of the change that each row comes from. Where it is
+    the goods table of a later run, a late change therefore never undoes a newer one."""
     out = job_dir(spark, "catalog_apply_changes", sf_dir)
+    numbered = extended(tables.GOODS, change_no="long")  # null in a table without changes
+    goods = files.read_parquet(spark, tables.table_path(sf_dir, "goods"), numbered)
     changes = tables.read_table(spark, sf_dir, "goods_changes")
-    catalog.apply_changes(tables.read_goods(spark, sf_dir), changes).write.mode("overwrite").parquet(out)
+    catalog.apply_changes(goods, changes).write.mode("overwrite").parquet(out)
     return spark.read.schema(tables.GOODS).parquet(out)

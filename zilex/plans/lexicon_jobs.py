@@ -130,8 +130,11 @@ def top_position_chars_by_category(spark: SparkSession, b: Build) -> DataFrame:
     )
 
 
-def all_words(spark: SparkSession, b: Build, readings: DataFrame | None = None) -> DataFrame:
-    """Global (scope 0) and per-category words, generated from the frequency tables.
+def all_words(
+    spark: SparkSession, b: Build, readings: DataFrame | None = None, scopes: Sequence[int] | None = None
+) -> DataFrame:
+    """Global (scope 0) and per-category words, generated from the frequency tables; with
+    ``scopes``, those of the given categories only.
 
     With ``readings``, every character list also carries each character's
     scope mask for its step, so the words come out with their producing scopes
@@ -143,6 +146,9 @@ def all_words(spark: SparkSession, b: Build, readings: DataFrame | None = None)
     )
     first = glob_first.unionByName(cat_first)
     steps = {n: glob_steps[n].unionByName(cat_steps[n]) for n in glob_steps}
+    if scopes is not None:
+        wanted = F.col("goods_category").isin(list(scopes))
+        first, steps = first.where(wanted), {n: chars.where(wanted) for n, chars in steps.items()}
     if readings is None:
         return words.build_words(first, steps)
     lookup = F.broadcast(word_lookup(spark, b, readings))

@@ -6,6 +6,8 @@ with the Spark job. The statements share their building blocks, which are
 defined once here.
 """
 
+from zilex.plans import sql_text
+
 _ITEMS = """items AS (
     SELECT goods_id, goods_category, item_name, regexp_replace(item_name, '[^一-龥]', '', 'g') AS clean_name
     FROM goods
@@ -264,3 +266,18 @@ SELECT k.name AS doc_id,
        to_json({{'name': k.name, 'counts': k.counts, 'goodsCategory': k.goods_category,
                  'nameLen': k.name_len, 'pinYin': wpy.pin}})::VARCHAR AS document
 FROM kept k JOIN wpy USING (name)"""
+
+# Inside new_docs and new_lists, "goods" is the table with all changes.
+LEXICON_REFRESH_SQL = f"""WITH applied AS MATERIALIZED ({sql_text("catalog_apply_changes")}),
+old_docs AS MATERIALIZED (SELECT * FROM ({LEXICON_DOCUMENTS_SQL})),
+new_docs AS MATERIALIZED (WITH goods AS (SELECT * FROM applied) SELECT * FROM ({LEXICON_DOCUMENTS_SQL})),
+old_lists AS MATERIALIZED (SELECT * FROM ({FREQUENCY_TABLES_ALL_SQL})),
+new_lists AS MATERIALIZED (WITH goods AS (SELECT * FROM applied) SELECT * FROM ({FREQUENCY_TABLES_ALL_SQL})),
+changed AS MATERIALIZED (
+    SELECT DISTINCT goods_category
+    FROM ((FROM old_lists EXCEPT FROM new_lists) UNION ALL (FROM new_lists EXCEPT FROM old_lists))
+    WHERE goods_category > 0 OR position = 0
+)
+SELECT n.* FROM new_docs n LEFT JOIN old_docs o ON o.name = n.name
+WHERE n.goodsCategory IN (FROM changed) OR o.goodsCategory IN (FROM changed)
+"""
