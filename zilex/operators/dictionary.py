@@ -7,17 +7,19 @@ from pyspark.sql import functions as F
 
 from zilex import settings
 
-from zilex.functions.text import dictionary_tokens
+from zilex.functions.text import dictionary_tokens, split_on_spaces
 
 
-def tokens(lines: DataFrame) -> DataFrame:
-    """One row per token occurrence: ``(file_name, line_no, name)``."""
-    return lines.select("file_name", "line_no", F.explode(dictionary_tokens("value", "line_no")).alias("name"))
+def tokens(lines: DataFrame, marked: bool = True) -> DataFrame:
+    """One row per token occurrence: ``(file_name, line_no, name)``. Without ``marked``,
+    the lines no longer hold the byte-order marks that started their files."""
+    found = dictionary_tokens("value", "line_no") if marked else split_on_spaces("value")
+    return lines.select("file_name", "line_no", F.explode(found).alias("name"))
 
 
-def token_counts(lines: DataFrame) -> DataFrame:
+def token_counts(lines: DataFrame, marked: bool = True) -> DataFrame:
     """Occurrences of every distinct token, the empty token included."""
-    return tokens(lines).groupBy("name").agg(F.count(F.lit(1)).alias("counts"))
+    return tokens(lines, marked).groupBy("name").agg(F.count(F.lit(1)).alias("counts"))
 
 
 def duplicate_tokens(lines: DataFrame) -> DataFrame:
