@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from zilex.operators import catalog, frequency, index, publish, words
 from zilex.functions.romanize import char_readings
+from zilex.plans import lexicon_jobs
+from zilex.sources import tables
 
 # A tiny catalogue, made up for the test: plain names, ASCII noise, punctuation,
 # a name without Han, a repeated character, a name shared by two categories, a
@@ -131,6 +133,38 @@ def test_global_words_are_permutations(items):
     assert w.where(F.size(F.array_distinct(chars)) != F.size(chars)).count() == 0
 
 
+@pytest.mark.parametrize("lengths", [(3,), (4,), (2, 4)])
+def test_any_lengths_alone(items, lengths):
+    """Longer words are built through shorter ones, which are not asked for."""
+    top = frequency.top_k(frequency.char_counts(items), ())
+    every = words.global_words(top)
+    assert rows(words.global_words(top, lengths), "name", "counts") == rows(every.where(F.length("name").isin(*lengths)), "name", "counts")
+    by_category = frequency.top_k(frequency.char_counts_by_category(items), ["goods_category"])
+    by_position = frequency.top_k(frequency.position_counts_by_category(items), ["goods_category", "position"])
+    every = words.category_words(by_category, by_position, min_count=1)
+    some = words.category_words(by_category, by_position, lengths, min_count=1)
+    columns = ("goods_category", "name", "counts", "name_len")
+    assert rows(some, *columns) == rows(every.where(F.col("name_len").isin(*lengths)), *columns)
+
+
+@pytest.mark.parametrize("codes", [{1: 1, 2: 2}, {1: 63, 2: 200}])
+def test_one_document_per_word_for_any_category_codes(spark, scratch, codes):
+    """Codes above 62 don't fit the words' own record of their categories."""
+    goods = [(i, name, codes.get(c, c), kind, None, None) for i, name, c, kind in SMALL_GOODS]
+    spark.createDataFrame(goods, tables.GOODS).write.parquet(f"{scratch}/goods.parquet")
+    readings = spark.createDataFrame(SMALL_READINGS, tables.READINGS)
+    readings.write.parquet(f"{scratch}/readings.parquet")
+    build = lexicon_jobs.run_build(spark, scratch, min_count=1, lengths=(2, 3), categories=tuple(codes.values()))
+    made = {}
+    for r in sorted(lexicon_jobs.read_words(spark, build).collect()):
+        made[r.name] = (r.goods_category, r.counts)
+    documents = lexicon_jobs.final_documents(spark, build, readings).collect()
+    assert len(documents) == len(made)
+    assert {d.name: (d.goodsCategory, d.counts) for d in documents} == made
+    assert {c for c, _ in made.values()} == {0, *codes.values()}
+    assert next(d.pinYin for d in documents if d.name == "红茶") == "hongcha"
+
+
 def test_extension_keeps_best_score_and_drops_repeats(spark):
     left = spark.createDataFrame([(1, "红", 1), (1, "红花", 5)], "goods_category long, name string, counts long")
     right = spark.createDataFrame([(1, "花茶", 10), (1, "茶", 10)], "goods_category long, name string, counts long")

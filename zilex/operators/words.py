@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -98,10 +99,12 @@ def build_words(
     steps: dict[int, DataFrame],
     with_pinyin: bool = False,
     partitions: int | None = None,
+    lengths: Sequence[int] | None = None,
 ) -> DataFrame:
-    """Words of every length from ``first`` and the per-step lists in ``steps``.
+    """Words from ``first`` and the per-step lists in ``steps``; of all lengths, or of the
+    given ``lengths`` only.
 
-    ``first`` and each ``steps[n]`` hold ``(goods_category, name, counts)`` (plus
+    ``steps`` has every step from the second character on. ``first`` and each ``steps[n]`` hold ``(goods_category, name, counts)`` (plus
     ``pin_yin`` and ``producers`` when ``with_pinyin``); ``steps[n]`` is the list
     for the n-th character. A scope whose stage is empty gets no longer words.
     Returns ``(goods_category, name, counts, name_len, prefix[, pin_yin,
@@ -118,21 +121,22 @@ def build_words(
     # execution keeps, so the fan-out of later steps is spread over all tasks.
     two = extend(base, steps[ordered[0]], with_pinyin)
     two = two.withColumn("prefix", F.col("name")).repartitionByRange(partitions, "goods_category", "prefix")
-    out = [two]
-    current = two
+    built = {ordered[0]: two}
     for n in ordered[1:]:
-        current = extend(current, steps[n], with_pinyin)
-        out.append(current)
-    result = out[0]
-    for more in out[1:]:
-        result = result.unionByName(more)
-    return result
+        built[n] = extend(built[n - 1], steps[n], with_pinyin)
+    wanted = [built[n] for n in ordered if lengths is None or n in lengths]
+    return reduce(DataFrame.unionByName, wanted)
+
+
+def _steps(lengths: Sequence[int]) -> range:
+    """A word of any length is built through all shorter ones."""
+    return range(2, max(lengths) + 1)
 
 
 def global_word_lists(top_chars: DataFrame, lengths: Sequence[int] = settings.LENGTHS):
     """First characters and per-step lists for the global scope: the top list each time."""
     chars = top_chars.withColumn("goods_category", F.lit(settings.GLOBAL_SCOPE).cast("long"))
-    return chars, {n: chars for n in sorted(lengths)}
+    return chars, {n: chars for n in _steps(lengths)}
 
 
 def category_word_lists(
@@ -145,13 +149,13 @@ def category_word_lists(
     category's top list for position n, kept when its count is at least
     ``min_count``. The threshold applies to appended characters only."""
     pos = top_position_chars_by_category.where(F.col("counts") >= min_count)
-    return top_chars_by_category, {n: pos.where(F.col("position") == n).drop("position") for n in sorted(lengths)}
+    return top_chars_by_category, {n: pos.where(F.col("position") == n).drop("position") for n in _steps(lengths)}
 
 
 def global_words(top_chars: DataFrame, lengths: Sequence[int] = settings.LENGTHS, **kw) -> DataFrame:
     """Every ordered sequence of 2 to 4 different top characters, scored by the sum."""
     first, steps = global_word_lists(top_chars, lengths)
-    return build_words(first, steps, **kw)
+    return build_words(first, steps, lengths=lengths, **kw)
 
 
 def category_words(
@@ -164,7 +168,7 @@ def category_words(
     """Each category's words: first character from its top list, the n-th from its
     top list at position n (count at least ``min_count``)."""
     first, steps = category_word_lists(top_chars_by_category, top_position_chars_by_category, lengths, min_count)
-    return build_words(first, steps, **kw)
+    return build_words(first, steps, lengths=lengths, **kw)
 
 
 def extend_dedup(words: DataFrame, chars: DataFrame, keys: Sequence[str] = ("goods_category",)) -> DataFrame:

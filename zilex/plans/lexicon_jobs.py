@@ -75,6 +75,11 @@ class Build:
     def index(self) -> str:
         return f"{self.root}/index"
 
+    @property
+    def marks_producers(self) -> bool:
+        """Whether each word records all categories making it. Category codes above 62 don't
+        fit; words of such a build are then resolved by a shuffle."""
+        return max(self.categories) <= publish.MAX_MASK_CATEGORY
 
 
 def build_for(spark: SparkSession, sf_dir: str, **params) -> Build:
@@ -149,14 +154,14 @@ def all_words(
     if scopes is not None:
         wanted = F.col("goods_category").isin(list(scopes))
         first, steps = first.where(wanted), {n: chars.where(wanted) for n, chars in steps.items()}
-    if readings is None:
-        return words.build_words(first, steps)
+    if readings is None or not b.marks_producers:
+        return words.build_words(first, steps, lengths=b.lengths).withColumn("producers", F.lit(None).cast("long"))
     lookup = F.broadcast(word_lookup(spark, b, readings))
 
     def annotate(chars: DataFrame, step: int) -> DataFrame:
         return chars.join(lookup.select(F.col("ch").alias("name"), F.col(f"m{step}").alias("producers")), "name", "left")
 
-    return words.build_words(annotate(first, 1), {n: annotate(df, n) for n, df in steps.items()}, with_pinyin=True)
+    return words.build_words(annotate(first, 1), {n: annotate(df, n) for n, df in steps.items()}, with_pinyin=True, lengths=b.lengths)
 
 
 def ensure_words(spark: SparkSession, b: Build, readings: DataFrame) -> None:
@@ -192,7 +197,9 @@ def word_lookup(spark: SparkSession, b: Build, readings: DataFrame) -> DataFrame
     glob = top_chars_global(spark, b)
     by_cat = top_chars_by_category(spark, b)
     by_pos = top_position_chars_by_category(spark, b)
-    masks = publish.category_masks(by_cat, by_pos, b.lengths, b.min_count, top_chars_global=glob)
+    masks = None
+    if b.marks_producers:
+        masks = publish.category_masks(by_cat, by_pos, b.lengths, b.min_count, top_chars_global=glob)
     chars = glob.select("name").unionByName(by_cat.select("name")).unionByName(by_pos.select("name"))
     return publish.char_lookup(chars, readings, masks, max(b.lengths))
 
@@ -212,8 +219,12 @@ def ensure_index(spark: SparkSession, b: Build, readings: DataFrame) -> None:
         search_index.write_batch(publish.documents_with_pinyin(glob, lookup, max(b.lengths)), b.index, GLOBAL_BATCH)
 
     def publish_categories():
-        cats = resolved.where(F.col("goods_category") > settings.GLOBAL_SCOPE).where(publish.survives())
-        search_index.write_batch(publish.documents_with_pinyin(cats, lookup, max(b.lengths)), b.index, CATEGORY_BATCH)
+        cats = resolved.where(F.col("goods_category") > settings.GLOBAL_SCOPE)
+        if b.marks_producers:
+            docs = publish.documents_with_pinyin(cats.where(publish.survives()), lookup, max(b.lengths))
+        else:
+            docs = index.last_write_wins(publish.documents_with_pinyin(cats, lookup, max(b.lengths)))
+        search_index.write_batch(docs, b.index, CATEGORY_BATCH)
 
     _run_once(spark, search_index.batch_path(b.index, GLOBAL_BATCH), publish_global)
     _run_once(spark, search_index.batch_path(b.index, CATEGORY_BATCH), publish_categories)
@@ -224,11 +235,16 @@ def final_documents(spark: SparkSession, b: Build, readings: DataFrame) -> DataF
 
     Every category document survives (they were resolved before writing); a
     global document survives when no category makes the same word, which the
-    word table records per row. Nothing is shuffled.
+    word table records per row. Nothing is shuffled, unless category codes are too high
+    for that record.
     """
     cats = search_index.read_batch(spark, b.index, CATEGORY_BATCH)
     resolved = files.read_parquet(spark, b.words, WORDS_RESOLVED)
-    glob = resolved.where((F.col("goods_category") == settings.GLOBAL_SCOPE) & publish.survives())
+    glob = resolved.where(F.col("goods_category") == settings.GLOBAL_SCOPE)
+    if b.marks_producers:
+        glob = glob.where(publish.survives())
+    else:
+        glob = glob.join(cats.select("name"), "name", "left_anti").select(*glob.columns)
     return cats.unionByName(publish.documents_with_pinyin(glob, word_lookup(spark, b, readings), max(b.lengths)))
 
 

@@ -54,7 +54,7 @@ def _passed_on(spark: SparkSession, last: Build, new: Build, lookup: DataFrame,
     cats = words.category_word_lists(
         lexicon_jobs.top_chars_by_category(spark, new), lexicon_jobs.top_position_chars_by_category(spark, new), new.lengths, new.min_count
     )
-    steps = {n: glob[1][n].unionByName(cats[1][n]) for n in new.lengths}
+    steps = {n: glob[1][n].unionByName(cats[1][n]) for n in glob[1]}
     return _scored(moved, glob[0].unionByName(cats[0]), steps)
 
 
@@ -66,7 +66,11 @@ def refresh(spark: SparkSession, last: Build, goods: DataFrame, readings: DataFr
     Published onto the last build's index, they give the index of a full build; documents
     of words that nothing makes any more stay. Finished steps are skipped when a stopped
     refresh runs again. A refreshed build can be the last one of the next refresh.
+
+    Category codes above 62 are not supported here, as words don't record who makes them.
     """
+    if not last.marks_producers:
+        raise ValueError(f"categories above {publish.MAX_MASK_CATEGORY} need a full build")
     new = replace(last, root=root)
     lexicon_jobs.ensure_snapshot(spark, goods, new)
     lexicon_jobs.ensure_frequency(spark, new)
