@@ -5,7 +5,6 @@ from __future__ import annotations
 import json
 import os
 
-import pytest
 from pyspark.sql import functions as F
 
 from zilex.plans import catalog_jobs
@@ -95,38 +94,6 @@ def test_replaying_batches_keeps_the_same_state(spark, scratch):
     assert state == again == [("红茶", 9, 7, 2, "hongcha"), ("花茶", 5, 1, 2, None)]
 
 
-class _FakeResponse:
-    def __init__(self, body):
-        self._body = json.dumps(body).encode()
-
-    def read(self):
-        return self._body
-
-    def __enter__(self):
-        return self
-
-    def __exit__(self, *exc):
-        return False
-
-
-def test_bulk_requests_are_batched_and_checked():
-    sent = []
-
-    def opener(request, timeout):
-        sent.append(request.data.decode())
-        return _FakeResponse({"errors": False, "items": []})
-
-    rows = [{"action": f'{{"index":{{"_id":"w{i}"}}}}', "document": f'{{"name":"w{i}"}}'} for i in range(5)]
-    assert search_index.send_partition(iter(rows), "http://index.invalid/_bulk", batch_size=2, opener=opener) == 5
-    assert [body.count("\n") for body in sent] == [4, 4, 2]
-
-    def failing(request, timeout):
-        return _FakeResponse({"errors": True, "items": [{"index": {"error": "mapping"}}]})
-
-    with pytest.raises(RuntimeError):
-        search_index.send_partition(iter(rows), "http://index.invalid/_bulk", opener=failing)
-
-
 def test_incremental_windows_resume_without_repeats(spark, scratch):
     # Goods rows made up for the test, changed in 2016, 2017 and 2018.
     goods = spark.createDataFrame(

@@ -9,17 +9,11 @@ Three ways to deliver documents:
   the last document per id;
 * bulk request files: NDJSON pairs, an action line then the document line, the
   body a search index's bulk endpoint takes (:func:`write_bulk_files`);
-* a live index: :func:`post_bulk` sends those bodies over HTTP, partition by
-  partition.
+* a live index: see :mod:`zilex.sources.live_index`.
 """
 
 from __future__ import annotations
 
-import json
-import time
-import urllib.request
-from collections.abc import Callable, Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -73,69 +67,3 @@ def index_state(spark: SparkSession, root: str, index: str = settings.INDEX_NAME
     doc = F.struct(*[F.col(c) for c in DOC_FIELDS])
     latest = docs.groupBy("name").agg(F.max_by(doc, F.col("batch")).alias("d"))
     return latest.select(*[F.col(f"d.{c}").alias(c) for c in DOC_FIELDS])
-
-
-def _post(url: str, body: bytes, headers: dict, timeout: float, opener: Callable | None):
-    request = urllib.request.Request(url, data=body, headers=headers, method="POST")
-    open_fn = opener or urllib.request.urlopen
-    with open_fn(request, timeout=timeout) as response:
-        return json.loads(response.read().decode("utf-8"))
-
-
-def send_partition(
-    rows: Iterable,
-    url: str,
-    batch_size: int = 1000,
-    retries: int = 3,
-    headers: dict | None = None,
-    timeout: float = 60.0,
-    opener: Callable | None = None,
-) -> int:
-    """POST the rows' action/document pairs in bulk requests; returns documents sent.
-
-    A request that fails is retried with back-off; a bulk response that reports
-    item errors raises, so the task fails and Spark retries it. Resending is
-    safe because every action is an index (replace) keyed by the document id.
-    """
-    hdrs = {"Content-Type": "application/x-ndjson", **(headers or {})}
-    sent = 0
-    chunk: list[str] = []
-
-    def flush():
-        nonlocal sent
-        if not chunk:
-            return
-        body = ("\n".join(chunk) + "\n").encode("utf-8")
-        for attempt in range(retries + 1):
-            try:
-                result = _post(url, body, hdrs, timeout, opener)
-                break
-            except OSError:
-                if attempt == retries:
-                    raise
-                time.sleep(2**attempt)
-        if result.get("errors"):
-            failed = [i for i in result.get("items", []) if list(i.values())[0].get("error")]
-            raise RuntimeError(f"bulk request rejected {len(failed)} documents")
-        sent += len(chunk) // 2
-        chunk.clear()
-
-    for row in rows:
-        chunk.extend([row["action"], row["document"]])
-        if len(chunk) >= 2 * batch_size:
-            flush()
-    flush()
-    return sent
-
-
-def post_bulk(
-    docs: DataFrame,
-    node: str,
-    index: str = settings.INDEX_NAME,
-    batch_size: int = 1000,
-    headers: dict | None = None,
-) -> None:
-    """Send ``docs`` to a live index's ``_bulk`` endpoint, one connection per task."""
-    url = f"{node.rstrip('/')}/_bulk"
-    pairs = bulk_pairs(docs, index)
-    pairs.foreachPartition(lambda rows: send_partition(rows, url, batch_size, headers=headers))
