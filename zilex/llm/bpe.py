@@ -197,28 +197,15 @@ def _groups(batch: pa.Array) -> Iterator[list[str]]:
     yield group
 
 
-def _encoder(tokenizer_json):
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        model, known = _model(tokenizer_json.value), {}
-        for batch in batches:
-            for texts in _groups(batch):
-                ids = model.encode(texts, known)
-                ends = np.cumsum([0, *(len(i) // 4 for i in ids)], dtype=np.int32)
-                yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), np.int32)))
-
-    return F.arrow_udf(encode, "array<int>")
+def _encode(model: WordBpe, texts: pa.Array, known: dict[str, bytes]) -> pa.ListArray:
+    ids = [i for group in _groups(texts) for i in model.encode(group, known)]
+    ends = np.cumsum([0, *(len(i) // 4 for i in ids)], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), np.int32)))
 
 
-def _decoder(tokenizer_json):
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        model = _model(tokenizer_json.value)
-        for batch in batches:
-            yield pa.array(
-                (None if not row.is_valid else model.decode(row.values.to_numpy(zero_copy_only=False)) for row in batch),
-                pa.string(),
-            )
-
-    return F.arrow_udf(decode, "string")
+def _decode(model: WordBpe, ids: pa.ListArray) -> pa.Array:
+    rows = (None if not row.is_valid else model.decode(row.values.to_numpy(zero_copy_only=False)) for row in ids)
+    return pa.array(rows, pa.string())
 
 
 def encode_texts(docs: DataFrame, tokenizer_json: str, text_col: str = "text") -> DataFrame:
@@ -228,13 +215,40 @@ def encode_texts(docs: DataFrame, tokenizer_json: str, text_col: str = "text") -
     texts, as its library does; none are added.
     """
     limit_batches(docs.sparkSession)
-    model = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
-    return docs.withColumn("token_ids", _encoder(model)(text_col))
+    file = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
+
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        model, known = _model(file.value), {}
+        for batch in batches:
+            yield _encode(model, batch, known)
+
+    return docs.withColumn("token_ids", F.arrow_udf(encode, "array<int>")(text_col))
 
 
 def decode_ids(docs: DataFrame, tokenizer_json: str, ids_col: str | Column = "token_ids") -> DataFrame:
     """Adds ``decoded``: the tokens of ``ids_col`` joined by spaces, with their word-end
     marks, which is how a file without a decoder decodes. Null ids give null."""
     limit_batches(docs.sparkSession)
-    model = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
-    return docs.withColumn("decoded", _decoder(model)(ids_col))
+    file = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
+
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield _decode(_model(file.value), batch)
+
+    return docs.withColumn("decoded", F.arrow_udf(decode, "string")(ids_col))
+
+
+def encode_and_decode(docs: DataFrame, tokenizer_json: str, text_col: str = "text") -> DataFrame:
+    """Adds ``encoded``, a struct of ``token_ids`` and of what they decode to (``decoded``),
+    as :func:`encode_texts` and :func:`decode_ids` give them, without sending the ids to a
+    second Python process. A column ``encoded`` is replaced."""
+    limit_batches(docs.sparkSession)
+    file = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
+
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        model, known = _model(file.value), {}
+        for batch in batches:
+            ids = _encode(model, batch, known)
+            yield pa.StructArray.from_arrays([ids, _decode(model, ids)], ["token_ids", "decoded"])
+
+    return docs.withColumn("encoded", F.arrow_udf(both, "token_ids array<int>, decoded string")(text_col))

@@ -61,14 +61,12 @@ def two_tokenizers(folder: str | None = None) -> tuple[str, bytes]:
 
 def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts and digests of the ids and the decoded text of every document."""
-    tokenizer = word_tokenizer()
     docs = _table(spark, folder, "documents").select("doc_id", "text")
-    encoded = bpe.encode_texts(docs, tokenizer).select("doc_id", "token_ids")
-    return bpe.decode_ids(encoded, tokenizer).select(
+    return bpe.encode_and_decode(docs, word_tokenizer()).select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        _sha256(F.array_join(F.col("token_ids").cast("array<string>"), " ")).alias("ids_sha256"),
-        _sha256("decoded").alias("decoded_sha256"),
+        F.size("encoded.token_ids").cast("long").alias("n_tokens"),
+        _sha256(F.array_join(F.col("encoded.token_ids").cast("array<string>"), " ")).alias("ids_sha256"),
+        _sha256("encoded.decoded").alias("decoded_sha256"),
     )
 
 
