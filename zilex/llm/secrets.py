@@ -38,8 +38,9 @@ _HEX = re.compile(r"[0-9a-f]{16,}")
 _LONG = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 # The next line of a base64 value that is broken into lines.
 _NEXT_LINE = re.compile(r"[ \t]*\r?\n[ \t]*([A-Za-z0-9+/_-]++={0,2})")
-_URL = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
-_UNICODE = re.compile(r"\\u\{([0-9A-Fa-f]{1,6})\}|\\U([0-9A-Fa-f]{8})|\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})")
+# An escaped escape character, escaped again and again: all but its last layer go at once.
+_URL = re.compile(r"(%25)(?:25)+|(?:%[0-9A-Fa-f]{2})+")
+_UNICODE = re.compile(r"(\\u005[cC])(?:u005[cC])+|(\\x5[cC])(?:x5[cC])+|\\u\{([0-9A-Fa-f]{1,6})\}|\\U([0-9A-Fa-f]{8})|\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})")
 
 Span = tuple[int, int]
 Origin = Callable[[int, int], Span]
@@ -149,11 +150,15 @@ def _from_wrapped_base64(layer: str, long_runs: list[re.Match]) -> Iterator[tupl
 
 
 def _url_bytes(m: re.Match) -> str:
+    if m[1]:
+        return m[1]
     data = bytes.fromhex(m[0].replace("%", ""))
     return _plain_text(data) or data.decode("utf-8", "replace")
 
 
 def _unicode_character(m: re.Match) -> str:
+    if m[1] or m[2]:
+        return m[1] or m[2]
     code = int(next(filter(None, m.groups())), 16)
     return chr(code) if code < 0x110000 and not 0xD800 <= code < 0xE000 else "�"
 
@@ -184,21 +189,29 @@ def _unescape(text: str, pattern: re.Pattern, decode: Callable[[re.Match], str])
     return "".join(parts), origin
 
 
+def _traced(a: int, b: int, origins: tuple) -> Span:
+    """Where a span of a layer stands in the text, through all layers between them."""
+    while origins:
+        origin, origins = origins
+        a, b = origin(a, b)
+    return a, b
+
+
 def find_secrets(text: str) -> list[tuple[str, int, int, int]]:
     """Credentials in all layers of ``text`` as (kind, start, end, layer), by start and
     kind. Layer 0 is the text itself; a deeper finding with the span and kind of one
     found before is left out."""
     found: dict[tuple[str, int, int], int] = {}
-    layers: list[tuple[str, int, Origin]] = [(text, 0, lambda a, b: (a, b))]
+    layers: list[tuple[str, int, tuple]] = [(text, 0, ())]
     seen = set()
-    for layer, depth, origin in layers:  # grows while it is read
-        key = layer, origin(0, len(layer)) if layer else (0, 0)
+    for layer, depth, origins in layers:  # grows while it is read
+        key = layer, _traced(0, len(layer), origins) if layer else (0, 0)
         if key in seen:
             continue
         seen.add(key)
         long_runs = list(_LONG.finditer(layer))
         for kind, a, b in find_plain(layer, long_runs):
-            found.setdefault((kind, *origin(a, b)), depth)
+            found.setdefault((kind, *_traced(a, b, origins)), depth)
         # Each line may also be a value of its own.
         inner = [_from_base64(layer, [run.span()]) for run in long_runs]
         inner += _from_wrapped_base64(layer, long_runs)
@@ -207,7 +220,7 @@ def find_secrets(text: str) -> list[tuple[str, int, int, int]]:
         if "\\" in layer:
             inner.append(_unescape(layer, _UNICODE, _unicode_character))
         for part in filter(None, inner):
-            layers.append((part[0], depth + 1, lambda a, b, up=origin, own=part[1]: up(*own(a, b))))
+            layers.append((part[0], depth + 1, (part[1], origins)))
     return [
         (kind, start, end, depth)
         for (kind, start, end), depth in sorted(found.items(), key=lambda x: (x[0][1], KINDS.index(x[0][0]), x[0][2]))
