@@ -87,10 +87,12 @@ def line_features(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 @dataclass
 class LineCrf:
     """Weights for the difference "good minus bad": ``weights`` of the line features,
-    ``stay`` for two neighbouring lines with the same label."""
+    ``stay`` for two neighbouring lines with the same label. ``wordless`` is the score of
+    texts without any line."""
 
     weights: np.ndarray
     stay: float
+    wordless: float = 0.5
 
     def marginals(self, features: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """P(good) of each line, and P(same label as the line before), 0 for first lines.
@@ -158,7 +160,7 @@ def _scores(crf: LineCrf, texts: pa.Array) -> Iterator[np.ndarray]:
         good, _ = crf.marginals(features, ends)
         total = np.concatenate([[0], np.cumsum(good * chars)])[np.concatenate([[0], ends])]
         length = np.concatenate([[0], np.cumsum(chars)])[np.concatenate([[0], ends])]
-        yield np.where(np.diff(length) > 0, np.diff(total) / np.maximum(np.diff(length), 1), 0.0)
+        yield np.where(np.diff(length) > 0, np.diff(total) / np.maximum(np.diff(length), 1), crf.wordless)
 
 
 def train(
@@ -194,13 +196,19 @@ def train(
         features.append(block)
         ends.append(block_ends + lines)
         lines += len(block)
-    return fit_crf(np.vstack(features), np.concatenate(ends), labels)
+    crf = fit_crf(np.vstack(features), np.concatenate(ends), labels)
+    if len(labels):
+        # The share of good ones among them, with one more that is as good as all texts.
+        wordless = labels[np.diff(np.concatenate(ends), prepend=0) == 0]
+        crf.wordless = float((wordless.sum() + labels.mean()) / (len(wordless) + 1))
+    return crf
 
 
 def score_quality(docs: DataFrame, crf: LineCrf, text_col: str = "text", good: float = GOOD) -> DataFrame:
     """Adds ``score`` (0 to 1, higher is better) and ``predicted`` (1 from ``good`` on).
 
-    Whole texts are read. Texts without any word, null ones among them, score 0.
+    Whole texts are read. Texts without any word, null ones among them, all have the score
+    that was learnt for them. Columns of these names are replaced.
     """
     limit_batches(docs.sparkSession)
     model = docs.sparkSession.sparkContext.broadcast(crf)
