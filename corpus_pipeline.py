@@ -8,20 +8,31 @@ tables documents, labels and benchmark.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from zilex.llm import bpe, decontaminate, exact_dedup, jobs, line_quality, near_duplicates
 from zilex.session import fresh_dir
 
 
+def _set_apart(docs: DataFrame) -> DataFrame:
+    """The documents under names that no operator's result columns have."""
+    return docs.toDF(*(f"own_{column}" for column in docs.columns))
+
+
+def _put_back(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    return rows.select(*(F.col(f"`own_{column}`").alias(column) for column in docs.columns))
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents that the quality model, trained on the labelled ones, rejects."""
-    scored = line_quality.score_quality(docs, jobs.train_quality(spark, folder))
-    return scored.where("predicted = 1").select(*docs.columns)
+    scored = line_quality.score_quality(_set_apart(docs), jobs.train_quality(spark, folder), text_col="own_text")
+    return _put_back(scored.where("predicted = 1"), docs)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps one document of every text."""
-    return exact_dedup.drop_duplicates(docs)
+    marked = exact_dedup.mark_duplicates(_set_apart(docs), "own_doc_id", "own_text")
+    return _put_back(marked.where("kept"), docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -32,7 +43,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents of which a twentieth or more is benchmark text."""
     benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
-    return decontaminate.find_benchmark_text(docs, benchmark).where("NOT contaminated").select(*docs.columns)
+    found = decontaminate.find_benchmark_text(_set_apart(docs), benchmark, text_col="own_text")
+    return _put_back(found.where("NOT contaminated"), docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
