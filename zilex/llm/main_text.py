@@ -30,15 +30,15 @@ _RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe"
 _ASIDE = _RAW | {
     "head", "nav", "footer", "aside", "form", "button", "select", "input", "label", "fieldset", "dialog", "menu",
     "svg", "canvas", "object", "audio", "video", "map",
-}
+}
 _INLINE = {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img",
     "ins", "kbd", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u",
     "var", "wbr", "br",
-}
+}
 # Start tags that end an open element of the same group; the search stops at a container.
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
-           "th": {"td", "th"}, "option": {"option"}}
+           "th": {"td", "th"}, "option": {"option"}}
 _CONTAINERS = {"ul", "ol", "dl", "table", "select", "article", "section", "div", "body", "blockquote"}
 # Words in an element's class, id or role that mark it as something beside the article.
 _BESIDE = {
@@ -48,7 +48,7 @@ _BESIDE = {
     "modal", "newsletter", "subscribe", "signup", "login", "search", "share", "sharing", "social", "related",
     "recommended", "comment", "comments", "disqus", "respond", "replies", "reactions", "widget", "pagination", "pager",
     "tags", "toolbar", "hidden",
-}
+}
 # An element marked so is still kept if it holds more than this share of the page's text
 # outside links: by a whole name, such as "sidebar", or by a part of one, as in "has-sidebar".
 _MOST_BY_NAME, _MOST_BY_PART = 0.9, 0.5
