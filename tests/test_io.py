@@ -144,3 +144,10 @@ def test_build_resumes_without_redoing_finished_steps(spark, scratch):
         assert again.select("name").distinct().count() == first
     finally:
         spark.conf.unset("spark.zilex.work.dir")
+
+
+def test_exported_bulk_files_are_compressed(spark, monkeypatch):
+    monkeypatch.setattr(lexicon_jobs, "lexicon_build_all_job", lambda spark, folder: _docs(spark))
+    lexicon_jobs.index_bulk_export_job(spark, "/made/up")
+    parts = [f for f in os.listdir(job_dir(spark, "index_bulk_export", "/made/up")) if f.startswith("part-")]
+    assert parts and all(f.endswith(".gz") for f in parts)

@@ -434,7 +434,8 @@ def publish_category_words_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     cats = read_words(spark, b).where(F.col("goods_category") > settings.GLOBAL_SCOPE)
     root = job_dir(spark, "publish_category_words", sf_dir)
     search_index.write_batch(publish.resolve_documents(cats, lookup, max(b.lengths)), root, CATEGORY_BATCH)
-    return index_state_or_empty(spark, root)
+    # The index holds this batch alone, in which no id occurs twice.
+    return search_index.read_batch(spark, root, CATEGORY_BATCH)
 
 
 def index_state_or_empty(spark: SparkSession, root: str) -> DataFrame:
@@ -444,11 +445,12 @@ def index_state_or_empty(spark: SparkSession, root: str) -> DataFrame:
 
 
 def index_bulk_export_job(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The build's documents as bulk request pairs, written as NDJSON files."""
+    """The build's documents as bulk request pairs, written as compressed NDJSON files:
+    their lines repeat almost everything, so that this saves most of the disk."""
     docs = lexicon_build_all_job(spark, sf_dir)
     pairs = search_index.bulk_pairs(docs)
     out = job_dir(spark, "index_bulk_export", sf_dir)
-    search_index.write_bulk_files(pairs, out)
+    search_index.write_bulk_files(pairs, out, compression="gzip")
     return pairs
 
 

@@ -72,7 +72,7 @@ def read_slice(spark: SparkSession, root: str, schema: T.StructType, fmt: str =
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Replace the folder at ``path`` with ``df`` as Parquet (for the build's own
     intermediate tables: columnar, compressed, and read back column by column)."""
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static").option("compression", "zstd")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

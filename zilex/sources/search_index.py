@@ -19,18 +19,22 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from zilex import settings
+from zilex.sources import files
 from zilex.sources.tables import DOCUMENT
 
 DOC_FIELDS = ("name", "counts", "goodsCategory", "nameLen", "pinYin")
 
 
-def bulk_pairs(docs: DataFrame, index: str = settings.INDEX_NAME, id_field: str = settings.ID_FIELD) -> DataFrame:
-    """``(doc_id, action, document)``: the bulk request lines for each document."""
+def bulk_pairs(
+    docs: DataFrame, index: str = settings.INDEX_NAME, id_field: str = settings.ID_FIELD, keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """``(doc_id, action, document)``: the bulk request lines for each document, and the
+    columns in ``keep``."""
     action = F.to_json(
         F.struct(F.struct(F.lit(index).alias("_index"), F.col(id_field).alias("_id")).alias("index"))
     )
     document = F.to_json(F.struct(*[F.col(c) for c in DOC_FIELDS]), {"ignoreNullFields": "false"})
-    return docs.select(F.col(id_field).alias("doc_id"), action.alias("action"), document.alias("document"))
+    return docs.select(F.col(id_field).alias("doc_id"), action.alias("action"), document.alias("document"), *keep)
 
 
 def write_bulk_files(pairs: DataFrame, path: str, compression: str | None = None) -> None:
@@ -53,7 +57,7 @@ def write_batch(docs: DataFrame, root: str, batch: str, index: str = settings.IN
     """Index ``docs`` as one batch of the folder index (Parquet documents keyed by
     ``name``). The caller resolves ids first, so that no id occurs twice within a
     batch and task order cannot decide the outcome. Rewriting a batch replaces it."""
-    docs.select(*DOC_FIELDS).write.mode("overwrite").parquet(batch_path(root, batch, index))
+    files.write_parquet(docs.select(*DOC_FIELDS), batch_path(root, batch, index))
 
 
 def read_batch(spark: SparkSession, root: str, batch: str, index: str = settings.INDEX_NAME) -> DataFrame:
