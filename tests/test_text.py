@@ -81,3 +81,11 @@ def test_dictionary_tokens_follow_single_space_split(spark):
     profile = {r["file_name"]: r.asDict() for r in dictionary.file_profile(lines).collect()}
     assert profile["a.txt"]["tokens"] == 8 and profile["a.txt"]["empty_tokens"] == 3 and profile["a.txt"]["bom"]
     assert profile["b.txt"]["bom"] is False
+
+
+def test_romanizing_moves_no_rows(spark):
+    readings = spark.createDataFrame([("红", ["hong"]), ("茶", ["cha"])], "ch string, readings array<string>")
+    names = spark.createDataFrame([(1, " 红茶5g"), (2, None), (3, "红茶")], "id long, s string")
+    got = romanize(names, "s", readings, "id", "capitalized", " ")
+    assert "Exchange" not in got._jdf.queryExecution().executedPlan().toString()
+    assert {r["id"]: r["pin_yin"] for r in got.collect()} == {1: "Hong Cha 5g", 2: "", 3: "Hong Cha"}
