@@ -15,7 +15,7 @@ from zilex.streaming import jobs
 
 
 # Raised when a query changes so that it can't continue from older state.
-STATE_VERSION = 2
+STATE_VERSION = 3
 
 
 def _dirs(spark: SparkSession, sf_dir: str, name: str) -> tuple[str, str]:
@@ -57,7 +57,7 @@ def streaming_catalog_extract_job(spark: SparkSession, sf_dir: str) -> DataFrame
 def streaming_index_upsert_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the build's documents, as they land in a folder, to the stored index.
 
-    The build's documents are first exported as JSON files into a landing
+    The build's documents are first exported as Parquet files into a landing
     folder (the stream's source); the stream then upserts them batch by batch. A new
     build, of changed goods or readings, starts from the stored index again.
     """
@@ -66,6 +66,6 @@ def streaming_index_upsert_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     checkpoint, state = _dirs(spark, sf_dir, f"index_upsert_{inputs}")
     landing = state + "-landing"
     if not fs.is_complete(spark, landing):
-        files.write_json(docs, landing)
+        files.write_parquet(docs, landing)
     stored = tables.read_lexicon_index(spark, sf_dir)
-    return jobs.streaming_index_upsert(spark, landing, stored, checkpoint, state)
+    return jobs.streaming_index_upsert(spark, landing, stored, checkpoint, state, fmt="parquet")

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -203,12 +203,13 @@ def upsert_batch(spark: SparkSession, state_root: str, initial: DataFrame):
     Batch ``n`` writes version ``v=n`` from the latest version before it, so a
     replayed batch (after a failure) rewrites the same version, and a batch
     delivered twice applies the same documents again: the state is unchanged.
+    Documents and state meet in one shuffle, which also drops repeated documents.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         versions = [v for v in _versions(spark, state_root) if int(v[2:]) < batch_id]
         current = spark.read.parquet(f"{state_root}/{versions[-1]}") if versions else initial
-        docs = batch.dropDuplicates(["name"]).select(
+        docs = batch.select(
             F.col("name").alias("doc_id"),
             "name",
             "counts",
@@ -217,9 +218,15 @@ def upsert_batch(spark: SparkSession, state_root: str, initial: DataFrame):
             F.col("pinYin").alias("pin_yin"),
             F.lit("new").alias("source"),
         )
-        kept = current.join(docs.select("doc_id"), "doc_id", "left_anti").select(*STATE_COLUMNS)
-        merged = docs.select(*STATE_COLUMNS).unionByName(kept)
-        merged.write.mode("overwrite").parquet(f"{state_root}/v={batch_id:012d}")
+        both = docs.withColumn("_arrived", F.lit(True)).unionByName(
+            current.select(*STATE_COLUMNS).withColumn("_arrived", F.lit(False))
+        )
+        arrived_first = Window.partitionBy("doc_id").orderBy(F.desc("_arrived"))
+        placed = both.withColumns(
+            {"_place": F.row_number().over(arrived_first), "_replaced": F.first("_arrived").over(arrived_first)}
+        )
+        merged = placed.where((F.col("_place") == 1) | ~F.col("_replaced")).select(*STATE_COLUMNS)
+        files.write_parquet(merged, f"{state_root}/v={batch_id:012d}")
 
     return write
 
@@ -238,9 +245,10 @@ def streaming_index_upsert(
     checkpoint: str,
     state_root: str,
     files_per_batch: int | None = None,
+    fmt: str = "json",
 ) -> DataFrame:
-    """Apply documents arriving as JSON files to the stored index, keyed by doc_id."""
-    docs = read_stream(spark, docs_source, DOCUMENT, fmt="json", files_per_batch=files_per_batch)
+    """Apply documents arriving as files to the stored index, keyed by doc_id."""
+    docs = read_stream(spark, docs_source, DOCUMENT, fmt=fmt, files_per_batch=files_per_batch)
     initial = initial_index_state(stored)
     run_until_caught_up(docs, checkpoint, upsert_batch(spark, state_root, initial), "append")
     return index_state(spark, state_root, initial)
