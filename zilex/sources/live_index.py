@@ -14,10 +14,12 @@ from itertools import chain
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from zilex import settings
 from zilex.sources import files
-from zilex.sources.search_index import bulk_pairs
+from zilex.sources.search_index import DOC_FIELDS, bulk_pairs
+from zilex.sources.tables import DOCUMENT
 
 # Answers that mean "not now": too many requests, and a node or a gateway that is busy.
 BUSY = (429, 502, 503, 504)
@@ -136,10 +138,10 @@ def publish(docs: DataFrame, server: SearchServer, out: str, index: str = settin
     if not server.wan_only:
         server = SearchServer(**{**vars(server), "nodes": server.all_nodes()})
 
-    def look_up(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for turn, batch in enumerate(_batches(rows, server.batch_size)):
-            held = server.held(index, batch.column("doc_id").to_pylist(), turn)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(held)], [*batch.schema.names, "held"])
+    def look_up(ids: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in ids:
+            parts = [batch.slice(at, server.batch_size).to_pylist() for at in range(0, len(batch), server.batch_size)]
+            yield pa.array(list(chain.from_iterable(server.held(index, part, turn) for turn, part in enumerate(parts))), pa.bool_())
 
     def send(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for turn, batch in enumerate(_batches(rows, server.batch_size)):
@@ -147,9 +149,11 @@ def publish(docs: DataFrame, server: SearchServer, out: str, index: str = settin
             taken = server.send(list(lines), turn)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("held"), pa.array(taken)], ["doc_id", "held", "taken"])
 
-    lines = "doc_id string, action string, document string, held boolean"
-    bulk_pairs(docs, index).mapInArrow(look_up, lines).write.mode("overwrite").parquet(f"{out}/held")
-    sent = spark.read.schema(lines).parquet(f"{out}/held").mapInArrow(send, "doc_id string, held boolean, taken boolean")
+    # The documents are stored with the answer; their request lines, many times longer, are not.
+    held = F.arrow_udf(look_up, "boolean").asNondeterministic()(settings.ID_FIELD)
+    files.write_parquet(docs.select(*DOC_FIELDS, held.alias("held")), f"{out}/held")
+    stored = files.read_parquet(spark, f"{out}/held", StructType([*DOCUMENT.fields, StructField("held", BooleanType())]))
+    sent = bulk_pairs(stored, index, keep=("held",)).mapInArrow(send, "doc_id string, held boolean, taken boolean")
     result = F.when(~F.col("taken"), "failed").when(F.col("held"), "updated").otherwise("created")
-    sent.select("doc_id", result.alias("result")).write.mode("overwrite").parquet(f"{out}/results")
+    files.write_parquet(sent.select("doc_id", result.alias("result")), f"{out}/results")
     return files.read_parquet(spark, f"{out}/results", RESULTS)
