@@ -70,6 +70,7 @@ def file_profile(lines: DataFrame) -> DataFrame:
 
 
 def coverage(char_counts: DataFrame, lines: DataFrame) -> DataFrame:
-    """Catalogue characters no dictionary token equals, with their counts."""
-    vocab = tokens(lines).select("name").distinct()
+    """Catalogue characters no dictionary token equals, with their counts. Only tokens of one
+    character can equal one, so longer tokens, however many, are never collected."""
+    vocab = tokens(lines).where(F.length("name") == 1).select("name").distinct()
     return char_counts.where(F.col("name") != "").join(vocab, "name", "left_anti").select("name", "counts")
