@@ -5,7 +5,7 @@ probability for the next bit, each from how often it followed its own context in
 training texts: the last two or three bytes, or the current word so far. Contexts
 are hashed into tables of fixed size. The predictions are combined as log odds with
 weights chosen by the bit's position. Every text starts from the same weights and
-adapts them to itself after each stretch of text, from what it has already shown.
+adapts them to itself after every bit, by how wrong the mixed prediction was.
 
 The base line scores a text by the counts of its words. Counts of frequent words are
 broadcast, up to a fixed number; rarer words meet their counts in a join.
@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,10 +31,13 @@ SLOT_BITS = 20
 SLOTS = 1 << SLOT_BITS
 # Pieces in which the tables are summed up.
 PARTS = 64
-# Bytes after which a text adapts its weights.
-STRETCH = 512
-LEARNING = 0.3
+# How far a bit moves the weights, and where they start.
+LEARNING = 0.01
 FIRST_WEIGHT = 0.4
+# The mixture never counts on a value by more than these log odds.
+SUREST = 15
+# Bytes whose predictions are held at once.
+SLAB_BYTES = 100_000
 BLOCK_BYTES = 2_000_000
 # Words whose counts are broadcast: 16 bytes each.
 FREQUENT_WORDS = 500_000
@@ -143,28 +147,67 @@ def train_mixture(texts: DataFrame, text_col: str = "text") -> np.ndarray:
     return np.log((ones + 0.4) / (zeros + 0.4)).astype(np.float32)
 
 
+def _slabs(sizes: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Ranges of places whose bytes, over all texts, are about ``SLAB_BYTES``; ``sizes``
+    has the number of texts that reach each place."""
+    ends = np.cumsum(sizes)
+    begin = 0
+    while begin < len(sizes):
+        done = ends[begin - 1] if begin else 0
+        end = max(int(np.searchsorted(ends, done + SLAB_BYTES, side="right")), begin + 1)
+        yield begin, end
+        begin = end
+
+
 def text_bits(odds: np.ndarray, texts: list[bytes]) -> np.ndarray:
-    """The bits that the mixture needs for each text and its end."""
+    """The bits that the mixture needs for each text and its end.
+
+    All texts are read side by side, a byte at a time. Each of a byte's bits has weights of
+    its own, so that the eight updates of a byte don't touch each other and are made at once.
+    """
     block = Block(texts)
+    lengths = np.array([len(t) + 1 for t in texts])
+    longest_first = np.argsort(-lengths, kind="stable")
+    rank = np.empty(len(texts), np.int64)
+    rank[longest_first] = np.arange(len(texts))
+    # Bytes by place, and at each place the longest text first.
+    reach = np.bincount(lengths - 1, minlength=lengths.max())[::-1].cumsum()[::-1]
+    offsets = np.append(0, np.cumsum(reach))
+    at = np.empty(offsets[-1], np.int64)
+    at[offsets[block.place] + rank[block.text]] = np.arange(offsets[-1])
+
+    bits = np.zeros(len(texts))
+    # Inputs and weights share the learning rate, so that a step needn't apply it.
+    scale = np.float32(math.sqrt(LEARNING))
+    weights = np.full((CONTEXTS, len(texts), 8), FIRST_WEIGHT / scale, np.float32)
+    halves = odds * (scale / 2)
+    for begin, end in _slabs(reach):
+        own = at[offsets[begin] : offsets[end]]
+        byte, contexts = block.byte[own], [c[own] for c in block.contexts]
+        # Log odds, halved, of the value that came: a high sum is a good prediction.
+        inputs = np.empty((CONTEXTS, len(own), 8), np.float32)
+        for i, bit in enumerate(_BITS):
+            sign = (byte >> np.uint32(bit) & np.uint32(1)).astype(np.float32) * 2 - 1
+            for c, context in enumerate(contexts):
+                np.multiply(halves[c].take(_slots(context, byte, bit)), sign, out=inputs[c, :, i])
+        mixed = np.empty((len(own), 8), np.float32)
+        edges = (offsets[begin : end + 1] - offsets[begin]).tolist()
+        for first, last in zip(edges[:-1], edges[1:]):
+            x, w = inputs[:, first:last], weights[:, : last - first]
+            wrong = np.tanh(np.einsum("ctb,ctb->tb", x, w, out=mixed[first:last]))
+            np.subtract(1, wrong, out=wrong)  # twice the probability of the other value
+            w += x * wrong
+        needed = (np.log1p(np.exp(-2 * np.clip(mixed, -SUREST / 2, SUREST / 2))) / math.log(2)).sum(axis=1, dtype=np.float64)
+        bits += np.bincount(block.text[own], needed, len(texts))
+    return bits
+
+
+def _bits_of(odds: np.ndarray, texts: pa.Array) -> np.ndarray:
+    """:func:`text_bits` of a batch. Texts of like length are read together, as reading
+    takes as many steps as the longest has bytes."""
+    order = np.argsort(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False), kind="stable")[::-1]
     bits = np.zeros(len(texts))
-    weights = np.full((8, CONTEXTS, len(texts)), FIRST_WEIGHT, np.float32)
-    stretch = block.place // STRETCH
-    order = np.argsort(stretch, kind="stable")
-    bounds = np.searchsorted(stretch[order], np.arange(int(stretch.max()) + 2))
-    for begin, end in zip(bounds[:-1], bounds[1:]):
-        at = order[begin:end]
-        text, byte, contexts = block.text[at], block.byte[at], [c[at] for c in block.contexts]
-        first = np.flatnonzero(np.diff(text, prepend=-1))
-        own, sizes = text[first], np.diff(np.append(first, len(text)))
-        for bit in _BITS:
-            inputs = [table[_slots(c, byte, bit)] for table, c in zip(odds, contexts)]
-            mixed = sum(x * np.repeat(w[own], sizes) for x, w in zip(inputs, weights[bit]))
-            sign = (byte >> np.uint32(bit) & np.uint32(1)).astype(np.float32) * 2 - 1  # what came: 1 or -1
-            wrong = 1 / (1 + np.exp(np.clip(mixed * sign, -15, 15)))  # probability of the other value
-            bits[own] -= np.add.reduceat(np.log2(1 - wrong), first)
-            slope = sign * wrong
-            for x, w in zip(inputs, weights[bit]):
-                w[own] += LEARNING * np.add.reduceat(slope * x, first) / sizes
+    bits[order] = np.concatenate([np.zeros(0), *(text_bits(odds, block) for block in _blocks(texts.take(pa.array(order))))])
     return bits
 
 
@@ -176,7 +219,7 @@ def score_mixture(docs: DataFrame, odds: np.ndarray, text_col: str = "text") ->
 
     def bits(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield pa.array(np.concatenate([np.zeros(0), *(text_bits(model.value, b) for b in _blocks(batch))]), pa.float64())
+            yield pa.array(_bits_of(model.value, batch), pa.float64())
 
     size = F.octet_length(F.coalesce(F.col(text_col), F.lit(""))) + 1
     return (
