@@ -152,3 +152,14 @@ def test_exported_bulk_files_are_compressed(spark, monkeypatch):
     lexicon_jobs.index_bulk_export_job(spark, "/made/up")
     parts = [f for f in os.listdir(job_dir(spark, "index_bulk_export", "/made/up")) if f.startswith("part-")]
     assert parts and all(f.endswith(".gz") for f in parts)
+
+
+def test_category_words_are_compressed(spark, monkeypatch):
+    monkeypatch.setattr(lexicon_jobs, "build_for", lambda spark, folder: None)
+    monkeypatch.setattr(lexicon_jobs.tables, "read_goods", lambda spark, folder: None)
+    for step in ("ensure_snapshot", "ensure_frequency", "top_chars_by_category", "top_position_chars_by_category"):
+        monkeypatch.setattr(lexicon_jobs, step, lambda *args: None)
+    monkeypatch.setattr(lexicon_jobs.words, "category_words", lambda *args: _words(spark, [("红茶", 6, 1, 2)]))
+    got = lexicon_jobs.category_words_job(spark, "/made/up")
+    assert [tuple(r) for r in got.collect()] == [(1, "红茶", 6, 2)]
+    assert all(f.endswith(".json.gz") for f in got.inputFiles())

@@ -285,14 +285,16 @@ def category_words_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     The category and category-position top-character folders are read back with
     a declared schema; the output folder is replaced as a whole, so a slice that
-    became empty keeps no old files.
+    became empty keeps no old files. Its files are compressed, as the words of a
+    slice repeat almost everything.
     """
     b = build_for(spark, sf_dir)
     ensure_snapshot(spark, tables.read_goods(spark, sf_dir), b)
     ensure_frequency(spark, b)
     out = job_dir(spark, "category_words", sf_dir)
     cat = words.category_words(top_chars_by_category(spark, b), top_position_chars_by_category(spark, b))
-    files.write_json(cat.select("name", "counts", "goods_category", "name_len"), out, partition_by=["goods_category", "name_len"])
+    cat = cat.select("name", "counts", "goods_category", "name_len")
+    files.write_json(cat, out, partition_by=["goods_category", "name_len"], compression="gzip")
     return files.read_json(spark, out, WORDS).select("goods_category", "name", "counts", "name_len")
 
 

@@ -23,12 +23,14 @@ def write_json(
     partition_by: Sequence[str] = (),
     single_file: bool = False,
     sort_within: Sequence[str | Column] = (),
+    compression: str | None = None,
 ) -> None:
     """Replace the folder at ``path`` with ``df`` as JSON Lines.
 
     ``partition_by`` writes one sub-folder per value (``key=value``), all in one
     job. ``single_file`` funnels the rows into one part file; use it only for
     aggregated, bounded results. ``sort_within`` orders rows inside each file.
+    ``compression`` (for example ``"gzip"``) compresses each file, for large tables.
     """
     out = df
     if single_file:
@@ -43,6 +45,8 @@ def write_json(
     )
     if partition_by:
         writer = writer.partitionBy(*partition_by)
+    if compression:
+        writer = writer.option("compression", compression)
     writer.json(path)
 
 
