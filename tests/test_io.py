@@ -163,3 +163,16 @@ def test_category_words_are_compressed(spark, monkeypatch):
     got = lexicon_jobs.category_words_job(spark, "/made/up")
     assert [tuple(r) for r in got.collect()] == [(1, "红茶", 6, 2)]
     assert all(f.endswith(".json.gz") for f in got.inputFiles())
+
+
+def test_merged_index_is_stored_like_the_other_tables(spark, monkeypatch):
+    stored = spark.createDataFrame(
+        [("花茶", "花茶", 5, 1, 2, "huacha")],
+        "doc_id string, name string, counts long, goods_category long, name_len long, pin_yin string",
+    )
+    monkeypatch.setattr(lexicon_jobs, "_build_and_stored", lambda spark, folder: (None, None, stored))
+    monkeypatch.setattr(lexicon_jobs, "final_documents", lambda *args: _docs(spark))
+    monkeypatch.setattr(lexicon_jobs, "stored_not_built", lambda spark, b, stored, readings: stored)
+    got = lexicon_jobs.index_upsert_merge_job(spark, "/made/up")
+    assert got.where("source = 'kept'").count() == 1 and got.count() > 1
+    assert all(f.endswith(".zstd.parquet") for f in got.inputFiles())

@@ -493,7 +493,7 @@ def index_upsert_merge_job(spark: SparkSession, sf_dir: str) -> DataFrame:
         "doc_id", "name", "counts", "goods_category", "name_len", "pin_yin", F.lit("kept").alias("source")
     )
     out = job_dir(spark, "index_upsert_merge", sf_dir)
-    new.unionByName(kept).write.mode("overwrite").parquet(out)
+    files.write_parquet(new.unionByName(kept), out)
     return spark.read.parquet(out)
 
 
