@@ -3,11 +3,12 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from tests.conftest import data_dir
 from zilex.llm.components import connected_components
-from zilex.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
+from zilex.llm.near_duplicates import drop_near_duplicates, group_near_duplicates, sketch
 
 
 def shingles(text):
@@ -88,6 +89,20 @@ def test_groups_of_documents(spark, folder):
     assert found_groups(docs) == expected_groups([tuple(r) for r in docs.collect()])
 
 
+def test_sketches_rule_out_unlike_sets_only():
+    rng = np.random.default_rng(3)
+
+    def apart(own, common):  # the sketches of two sets, each with so many own tokens
+        tokens = rng.integers(0, 2**64, 2 * own + common, dtype=np.uint64)
+        differing = np.bitwise_count((sketch(tokens[own:]) ^ sketch(tokens[: own + common])).view(np.uint64))
+        return differing.sum()
+
+    for common in (0, 5, 135, 450):
+        assert all(apart(own, common) <= 2 * own for own in range(1, 300, 7))
+    assert 9 * apart(40, 110) > 2 * 150  # similar by 0.58
+    assert 9 * apart(100, 400) > 2 * 500  # by 0.67
+
+
 def test_one_document_of_each_group_stays(spark):
     rows = [(3, "a b c d e f g", "x"), (1, "A b c d e f g", "y"), (2, "other words entirely here now", "z"), (4, None, "n")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, component string")

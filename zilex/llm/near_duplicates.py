@@ -9,6 +9,7 @@ common order.
 Documents with equal sets are one node throughout. Large groups of near copies never
 form all their pairs: every node is first verified against the first node under each
 of its tokens, and afterwards only pairs that these links have not joined are formed.
+Of those, a short sketch of each whole set rules out nearly all that are not similar.
 """
 
 from __future__ import annotations
@@ -38,6 +39,8 @@ FREQUENT_TOGETHER = 8
 MOST_SHARED = 32
 # Cost of verifying a pair, in tokens compared.
 VERIFY_COST = 200
+# 64-bit values in a set's sketch. Sets of up to about a thousand tokens are told apart well.
+SKETCH_SIZE = 8
 
 
 def shingle_sets(texts: pa.Array, size: int = SHINGLE_WORDS) -> Iterator[np.ndarray]:
@@ -58,6 +61,15 @@ def least_overlap(n: int) -> int:
     return (4 * n + 4) // 5
 
 
+def sketch(shingles: np.ndarray) -> np.ndarray:
+    """Whether the set has an odd number of tokens in each of 512 groups of hashes, as
+    bits. For every bit that differs between two sketches, one of the sets has a token
+    that the other lacks."""
+    bits = 64 * SKETCH_SIZE
+    odd = np.bincount((shingles % np.uint64(bits)).astype(np.int64), minlength=bits) % 2
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
 @dataclass
 class Frequencies:
     """Frequent tokens in ascending order, with how many documents hold each."""
@@ -169,6 +181,19 @@ def _verify(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str) -> Da
     )
 
 
+def _sketches(nodes: DataFrame, docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """(node, n, sketch) for the whole sets of the given nodes."""
+    kind = pa.struct([("n", pa.int64()), ("sketch", pa.list_(pa.int64()))])
+
+    def describe(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield pa.array([{"n": len(s), "sketch": sketch(s)} for s in shingle_sets(batch)], kind)
+
+    texts = docs.select(F.col(id_col).alias("node"), F.col(text_col).alias("text")).join(small_side(nodes), "node")
+    described = F.arrow_udf(describe, "struct<n:bigint,sketch:array<bigint>>")
+    return texts.select("node", described("text").alias("set")).select("node", "set.*").distinct()
+
+
 def _postings(nodes: DataFrame) -> DataFrame:
     """(token, node, n, shared, own, rest, beyond) for the prefix tokens that several nodes hold.
 
@@ -196,6 +221,8 @@ _POSSIBLE = "9 * (least(n_a - rest_a, n_b - rest_b) + least(rest_a, rest_b)) >=
 # Up to where the first of two prefixes ends, all common tokens are in both and thus
 # found; after it, that prefix's set has only the tokens beyond its prefix.
 _ENOUGH = "9 * (found + beyond) >= 4 * total"
+# The tokens that only one of two similar sets holds are at most 1/9 of their sum.
+_ALIKE = f"9 * ({' + '.join(f'bit_count(sketch_a[{i}] ^ sketch_b[{i}])' for i in range(SKETCH_SIZE))}) <= n_a + n_b"
 
 
 def _link_to_first(postings: DataFrame) -> DataFrame:
@@ -221,17 +248,19 @@ def _link_to_first(postings: DataFrame) -> DataFrame:
     )
 
 
-def _unjoined_pairs(postings: DataFrame, components: DataFrame) -> DataFrame:
-    """All pairs in different components that share enough prefix tokens, and could share
-    enough of all tokens even if everything after the last of those were common."""
+def _unjoined_pairs(postings: DataFrame, components: DataFrame, docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """All pairs in different components that share enough prefix tokens, could share
+    enough of all tokens even if everything after the last of those were common, and
+    whose sketches are alike."""
     placed = postings.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     split = placed.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     placed = placed.join(split.where("low < high").select("token"), "token").checkpoint()
-    columns = ["node", "n", "shared", "rest", "beyond", "component"]
+    placed = placed.join(_sketches(placed.select("node").distinct(), docs, id_col, text_col), ["node", "n"])
+    columns = ["node", "n", "shared", "rest", "beyond", "component", "sketch"]
     left, right = (placed.select("token", *(F.col(c).alias(f"{c}_{side}") for c in columns)) for side in "ab")
     return (
         left.join(right, "token")
-        .where(f"component_a < component_b AND {_POSSIBLE}")
+        .where(f"component_a < component_b AND {_POSSIBLE} AND {_ALIKE}")
         .groupBy(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
         .agg(
             F.count("*").alias("found"),
@@ -266,7 +295,7 @@ def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     )
     postings = _postings(nodes).checkpoint()
     links = _verify(_link_to_first(postings), docs, id_col, text_col).checkpoint()
-    others = _unjoined_pairs(postings, connected_components(links))
+    others = _unjoined_pairs(postings, connected_components(links), docs, id_col, text_col)
     links = links.unionByName(_verify(others, docs, id_col, text_col)).checkpoint()
 
     described = _describe(docs, id_col, text_col).checkpoint()
