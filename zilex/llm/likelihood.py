@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import math
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zilex.llm.hashing import hash_words, mix, odd_numbers
+from zilex.llm.sizes import limit_batches
 from zilex.session import checkpoint_root
 
 CONTEXTS = 3
@@ -39,6 +40,8 @@ SUREST = 15
 # Bytes whose predictions are held at once.
 SLAB_BYTES = 100_000
 BLOCK_BYTES = 2_000_000
+# Bytes of text sorted by length together, before they are read in blocks.
+SORTED_BYTES = 20_000_000
 # Words whose counts are broadcast: 16 bytes each.
 FREQUENT_WORDS = 500_000
 
@@ -56,16 +59,22 @@ class Block:
         data = np.frombuffer(_PAD + b"".join([t.translate(_LOWER) + _PAD for t in texts]), np.uint8)
         sizes = np.array([len(t) + 1 for t in texts])
         ends = np.cumsum(sizes)
-        self.place = np.arange(ends[-1]) - np.repeat(ends - sizes, sizes)
-        self.text = np.repeat(np.arange(len(texts)), sizes)
-        at = np.arange(ends[-1]) + 3 * self.text + 4
+        # Numbers of places take four bytes where they fit, as there is one for every byte.
+        number = np.int32 if len(data) < 2**31 else np.int64
+        self.text = np.repeat(np.arange(len(texts), dtype=number), sizes)
+        self.place = np.arange(ends[-1], dtype=number)
+        self.place -= np.repeat((ends - sizes).astype(number), sizes)
+        at = np.arange(4, ends[-1] + 4, dtype=number)
+        at += 3 * self.text
         self.byte = data[at].astype(np.uint32)
-        one, two, three = (data[at - i].astype(np.uint32) for i in (1, 2, 3))
-        self.contexts = [
-            (one | two << 8) * np.uint32(0x85EBCA6B),
-            (one | two << 8 | three << 16) * np.uint32(0xC2B2AE35),
-            _words_so_far(data)[at - 1],
-        ]
+        words = _words_so_far(data, number)[at - 1]
+        two = data[at - 1].astype(np.uint32)
+        two |= data[at - 2].astype(np.uint32) << 8
+        three = data[at - 3].astype(np.uint32) << 16
+        three |= two
+        two *= np.uint32(0x85EBCA6B)
+        three *= np.uint32(0xC2B2AE35)
+        self.contexts = [two, three, words]
 
 
 def _slots(context: np.ndarray, byte: np.ndarray, bit: int) -> np.ndarray:
@@ -74,19 +83,32 @@ def _slots(context: np.ndarray, byte: np.ndarray, bit: int) -> np.ndarray:
     return x >> np.uint32(32 - SLOT_BITS)
 
 
-def _words_so_far(data: np.ndarray) -> np.ndarray:
-    """A hash of the current word up to each byte; 0 between words."""
-    here = np.arange(len(data))
-    space = np.maximum.accumulate(np.where(data <= 32, here, 0))
-    factors = odd_numbers(int((here - space).max()) + 1, seed=6)
-    sums = np.cumsum(np.where(data <= 32, np.uint64(0), _LETTERS[data]) * factors[here - space], dtype=np.uint64)
-    return (mix(sums - sums[space]) >> np.uint64(32)).astype(np.uint32)
-
-
-def _blocks(texts: pa.Array) -> Iterator[list[bytes]]:
+def _words_so_far(data: np.ndarray, number: type) -> np.ndarray:
+    """A hash of the current word up to each byte; 0 between words. Places are counted as
+    ``number``."""
+    between = data <= 32
+    space = np.arange(len(data), dtype=number)
+    space[~between] = 0
+    np.maximum.accumulate(space, out=space)
+    inside = np.arange(len(data), dtype=number)
+    inside -= space
+    sums = _LETTERS[data]
+    sums *= odd_numbers(int(inside.max()) + 1, seed=6)[inside]
+    sums[between] = 0
+    del between, inside
+    np.cumsum(sums, out=sums)
+    words = np.empty(len(data), np.uint32)
+    for begin in range(0, len(data), SLAB_BYTES):
+        part = slice(begin, begin + SLAB_BYTES)
+        words[part] = mix(sums[part] - sums[space[part]]) >> np.uint64(32)
+    return words
+
+
+def _blocks(texts: Iterable[pa.Scalar]) -> Iterator[list[bytes]]:
+    """The texts, given as binary values, in lists of about ``BLOCK_BYTES``."""
     block, size = [], 0
-    for text in texts.to_pylist():
-        block.append((text or "").encode())
+    for text in texts:
+        block.append(text.as_py() or b"")
         size += len(block[-1])
         if size >= BLOCK_BYTES:
             yield block
@@ -98,14 +120,14 @@ def _blocks(texts: pa.Array) -> Iterator[list[bytes]]:
 def _count_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often 0 and 1 followed in each slot, over all texts of a task."""
     counts = np.zeros((CONTEXTS, 2 * SLOTS), np.int64)
-    for batch in batches:
-        for texts in _blocks(batch.column(0)):
-            block = Block(texts)
-            for bit in _BITS:
-                value = block.byte >> np.uint32(bit) & np.uint32(1)
-                for c, context in enumerate(block.contexts):
-                    slots = _slots(context, block.byte, bit) << np.uint32(1) | value
-                    counts[c] += np.bincount(slots, minlength=2 * SLOTS)
+    for texts in _blocks(text for batch in batches for text in batch.column(0).cast(pa.large_binary())):
+        block = Block(texts)
+        for bit in _BITS:
+            value = block.byte >> np.uint32(bit) & np.uint32(1)
+            for c, context in enumerate(block.contexts):
+                slots = _slots(context, block.byte, bit) << np.uint32(1) | value
+                counts[c] += np.bincount(slots, minlength=2 * SLOTS)
+        del block  # before the next one takes its memory
     if counts.any():
         yield _packed(counts.reshape(PARTS, -1), range(PARTS))
 
@@ -132,6 +154,7 @@ def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def train_mixture(texts: DataFrame, text_col: str = "text") -> np.ndarray:
     """The predictors' log odds of a one bit, (CONTEXTS, SLOTS), learnt from all rows."""
+    limit_batches(texts.sparkSession)
     schema = "part int, counts binary"
     summed = (
         texts.select(text_col)
@@ -173,8 +196,8 @@ def text_bits(odds: np.ndarray, texts: list[bytes]) -> np.ndarray:
     # Bytes by place, and at each place the longest text first.
     reach = np.bincount(lengths - 1, minlength=lengths.max())[::-1].cumsum()[::-1]
     offsets = np.append(0, np.cumsum(reach))
-    at = np.empty(offsets[-1], np.int64)
-    at[offsets[block.place] + rank[block.text]] = np.arange(offsets[-1])
+    at = np.empty(offsets[-1], block.place.dtype)
+    at[offsets.astype(at.dtype)[block.place] + rank.astype(at.dtype)[block.text]] = np.arange(offsets[-1], dtype=at.dtype)
 
     bits = np.zeros(len(texts))
     # Inputs and weights share the learning rate, so that a step needn't apply it.
@@ -202,24 +225,37 @@ def text_bits(odds: np.ndarray, texts: list[bytes]) -> np.ndarray:
     return bits
 
 
-def _bits_of(odds: np.ndarray, texts: pa.Array) -> np.ndarray:
-    """:func:`text_bits` of a batch. Texts of like length are read together, as reading
+def _bits_of(odds: np.ndarray, batches: list[pa.Array]) -> Iterator[pa.Array]:
+    """:func:`text_bits` of each batch. Texts of like length are read together, as reading
     takes as many steps as the longest has bytes."""
-    order = np.argsort(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False), kind="stable")[::-1]
+    texts = pa.chunked_array([batch.cast(pa.large_binary()) for batch in batches], pa.large_binary())
+    order = np.argsort(pc.binary_length(texts).fill_null(0).to_numpy(), kind="stable")[::-1]
     bits = np.zeros(len(texts))
-    bits[order] = np.concatenate([np.zeros(0), *(text_bits(odds, block) for block in _blocks(texts.take(pa.array(order))))])
-    return bits
+    done = 0
+    for block in _blocks(texts[i] for i in order.tolist()):
+        bits[order[done : done + len(block)]] = text_bits(odds, block)
+        done += len(block)
+    for own in np.split(bits, np.cumsum([len(batch) for batch in batches])[:-1]):
+        yield pa.array(own, pa.float64())
 
 
 def score_mixture(docs: DataFrame, odds: np.ndarray, text_col: str = "text") -> DataFrame:
     """Adds ``score``, the log10 probability of each whole text, and ``bits_per_byte``.
 
     A-Z are read as lower case. Null and empty texts consist of their end only."""
+    limit_batches(docs.sparkSession)
     model = docs.sparkSession.sparkContext.broadcast(odds)
 
     def bits(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        waiting, size = [], 0
         for batch in batches:
-            yield pa.array(_bits_of(model.value, batch), pa.float64())
+            waiting.append(batch)
+            size += batch.nbytes
+            if size >= SORTED_BYTES:
+                yield from _bits_of(model.value, waiting)
+                waiting, size = [], 0
+        if waiting:
+            yield from _bits_of(model.value, waiting)
 
     size = F.octet_length(F.coalesce(F.col(text_col), F.lit(""))) + 1
     return (
@@ -243,6 +279,7 @@ def score_words(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
     the N tokens of ``training``, V of them distinct, has probability
     (c + 1) / (N + V + 1); base_score sums their log10. Ids must be unique."""
     checkpoint_root(docs.sparkSession)
+    limit_batches(docs.sparkSession)
     counts = training.select(text_col).mapInArrow(_count_words, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n")).checkpoint()
     texts = training.count()
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("words")).first()
