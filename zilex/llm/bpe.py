@@ -1,9 +1,9 @@
 """Byte-pair encoding and decoding of whole documents with a public tokenizer's file.
 
-The encoding of a word is found without replaying merges. Every prefix of a word has
-one encoding, which ends in some last token; that token is the one suffix of the
-prefix that fits the last token before it. The distinct words of a batch are put into
-a trie and visited depth first, so that a prefix shared by many words is encoded once.
+The encoding of a word is found without replaying merges. Of all ways to cut a word into
+tokens, its encoding is the one in which every token fits the one before it. So the longest
+token that fits is taken from the left, and given up for a shorter one where nothing fits
+after it. Every prefix has one encoding, too; no place in a word is thus reached twice.
 """
 
 from __future__ import annotations
@@ -24,9 +24,9 @@ from pyspark.sql import functions as F
 
 from zilex.llm.sizes import limit_batches
 
-# Encoded words that a task remembers from one group of texts to the next.
+# Pieces of text whose ids a task remembers from one group of texts to the next.
 REMEMBERED = 300_000
-# Characters of text whose new words share one trie.
+# Characters of text whose new words are encoded together.
 TOGETHER = 1_000_000
 
 # What the tokenizer file's \s matches; Python's own \s also has U+001C to U+001F.
@@ -42,6 +42,15 @@ def byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in visible} | {b: chr(256 + i) for i, b in enumerate(hidden)}
 
 
+class Known:
+    """Ids, as int32 bytes, that a task remembers: of normalised words, and of the pieces
+    between white space, which are thus normalised once and not in every group of texts."""
+
+    def __init__(self):
+        self.words: dict[str, bytes] = {}
+        self.pieces: dict[str, bytes] = {}
+
+
 class WordBpe:
     """A lower-casing BPE vocabulary with word ends, read from a tokenizer's JSON text."""
 
@@ -51,6 +60,10 @@ class WordBpe:
         self.vocab: dict[str, int] = model["vocab"]
         self.end: str = model["end_of_word_suffix"]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        # Letters of the longest token that starts with the same three characters.
+        self.longest: dict[str, int] = {}
+        for token in self.vocab:
+            self.longest[token[:3]] = max(self.longest.get(token[:3], 2), len(token.removesuffix(self.end)))
         self.tokens = np.empty(max([*self.vocab.values(), *self.special.values()]) + 1, dtype=object)
         for token, i in (self.vocab | self.special).items():
             self.tokens[i] = token
@@ -97,47 +110,44 @@ class WordBpe:
             else:
                 j += 1
 
-    def encode_words(self, words: set[str]) -> dict[str, tuple[int, ...]]:
-        """The ids of each distinct, normalised word."""
-        trie: dict[str, dict] = {}
-        for word in words:
-            node = trie
-            for letter in word[:-1]:
-                node = node.setdefault(letter, {})
-            node.setdefault(word[-1] + self.end, {})
-        encoded: dict[str, tuple[int, ...]] = {}
-        token_of, fitting, clashing = self.vocab.get, self.fitting, self.clashing
-        # For the current branch's first i letters: the last token, and where it starts.
-        size = 1 + max(map(len, words), default=0)
-        last, begin = [0] * size, [0] * size
-        ahead = [("", 0, trie, 0, 0)]
-        while ahead:
-            before, depth, node, last[depth], begin[depth] = ahead.pop()
-            for letter, children in node.items():
-                prefix = before + letter
-                for start in range(depth, -1, -1):
-                    token = token_of(prefix[start:])
-                    if token is None:
-                        continue
-                    pair = last[start] << 32 | token
-                    if start == 0 or pair in fitting:
-                        break
-                    if pair not in clashing:
-                        if self.fits(last[start], token):
-                            fitting.add(pair)
-                            break
-                        clashing.add(pair)
-                else:
-                    raise ValueError(f"no token ends {prefix!r}")
-                if children:
-                    ahead.append((prefix, depth + 1, children, token, start))
-                    continue
-                ids = [token]
-                while start:
-                    ids.append(last[start])
-                    start = begin[start]
-                encoded[before + letter[0]] = tuple(ids[::-1])
-        return encoded
+    def _fit(self, left: int, right: int) -> bool:
+        """:meth:`fits`, remembered for every pair of tokens."""
+        pair = left << 32 | right
+        if pair in self.fitting:
+            return True
+        if pair in self.clashing:
+            return False
+        fits = self.fits(left, right)
+        (self.fitting if fits else self.clashing).add(pair)
+        return fits
+
+    def encode_word(self, word: str) -> list[int]:
+        """The ids of a normalised word."""
+        token_of, longest, fitting = self.vocab.get, self.longest.get, self.fitting
+        marked = word + self.end
+        token = token_of(marked)
+        if token is not None:
+            return [token]
+        size = len(word)
+        ids, starts = [], []
+        start, stop = 0, min(size - 1, longest(marked[:3], 2))
+        while True:
+            while stop > start:
+                token = token_of(marked[start:stop] if stop < size else marked[start:])
+                if token is not None and (not ids or ids[-1] << 32 | token in fitting or self._fit(ids[-1], token)):
+                    break
+                stop -= 1
+            else:
+                if not ids:
+                    raise ValueError(f"no tokens make up {word!r}")
+                ids.pop()
+                start, stop = starts.pop(), start - 1
+                continue
+            ids.append(token)
+            if stop == size:
+                return ids
+            starts.append(start)
+            start, stop = stop, min(size, stop + longest(marked[stop : stop + 3], 2))
 
     def _words(self, piece: str) -> list[str]:
         """The words of a piece of text without white space, in the vocabulary's letters."""
@@ -163,19 +173,23 @@ class WordBpe:
             return [p for p in _SPACE.split(text) if p]
         return text.split()
 
-    def encode(self, texts: list[str], known: dict[str, bytes]) -> list[bytes]:
-        """The ids of each text, as int32 bytes. ``known`` keeps those of words for the
-        next call."""
-        if len(known) > REMEMBERED:
-            known.clear()
+    def encode(self, texts: list[str], known: Known) -> list[bytes]:
+        """The ids of each text, as int32 bytes. ``known`` keeps those of pieces and words
+        for the next call."""
+        if len(known.pieces) > REMEMBERED:
+            known.pieces.clear()
+            known.words.clear()
+        if not known.pieces:
+            known.pieces |= {token: array("i", [i]).tobytes() for token, i in self.special.items()}
         sections = [self._sections(text) for text in texts]
-        words = {piece: self._words(piece) for piece in set().union(*sections).difference(self.special)}
-        new = {w for own in words.values() for w in own}.difference(known)
-        for word, ids in self.encode_words(new).items():
-            known[word] = array("i", ids).tobytes()
-        pieces = {token: array("i", [i]).tobytes() for token, i in self.special.items()}
-        pieces |= {piece: b"".join([known[w] for w in own]) for piece, own in words.items()}
-        return [b"".join([pieces[p] for p in section]) for section in sections]
+        words = {piece: self._words(piece) for piece in set().union(*sections).difference(known.pieces)}
+        new = {w for own in words.values() for w in own}.difference(known.words)
+        for word in new:
+            known.words[word] = array("i", self.encode_word(word)).tobytes()
+        for piece, own in words.items():
+            known.pieces[piece] = known.words[own[0]] if len(own) == 1 else b"".join([known.words[w] for w in own])
+        ids_of = known.pieces.__getitem__
+        return [b"".join(map(ids_of, section)) for section in sections]
 
     def decode(self, ids: np.ndarray) -> str:
         return " ".join(self.tokens[ids])
@@ -197,7 +211,7 @@ def _groups(batch: pa.Array) -> Iterator[list[str]]:
     yield group
 
 
-def _encode(model: WordBpe, texts: pa.Array, known: dict[str, bytes]) -> pa.ListArray:
+def _encode(model: WordBpe, texts: pa.Array, known: Known) -> pa.ListArray:
     ids = [i for group in _groups(texts) for i in model.encode(group, known)]
     ends = np.cumsum([0, *(len(i) // 4 for i in ids)], dtype=np.int32)
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), np.int32)))
@@ -218,7 +232,7 @@ def encode_texts(docs: DataFrame, tokenizer_json: str, text_col: str = "text") -
     file = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        model, known = _model(file.value), {}
+        model, known = _model(file.value), Known()
         for batch in batches:
             yield _encode(model, batch, known)
 
@@ -246,7 +260,7 @@ def encode_and_decode(docs: DataFrame, tokenizer_json: str, text_col: str = "tex
     file = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        model, known = _model(file.value), {}
+        model, known = _model(file.value), Known()
         for batch in batches:
             ids = _encode(model, batch, known)
             yield pa.StructArray.from_arrays([ids, _decode(model, ids)], ["token_ids", "decoded"])
