@@ -44,3 +44,17 @@ def test_made_up_passages(spark):
 def test_documents(spark):
     docs = spark.read.parquet(f"{data_dir('sf0.01')}/documents.parquet").select("doc_id", "text")
     assert found(docs) == expected([tuple(r) for r in docs.collect()])
+
+
+def test_words_of_phrases_are_shuffled_once(spark):
+    docs = spark.createDataFrame([(1, "a")], "doc_id long, text string")
+    plan = remove_repeats(docs)._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Aggregate" in line and "phrase" in line]
+
+
+def test_rows_with_equal_ids(spark):
+    passage = " ".join(f"w{i}" for i in range(40))
+    rows = [(1, passage), (1, passage), (2, passage + " after"), (3, "a b")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    removed = sorted((r.doc_id, r.n_words, r.n_removed) for r in remove_repeats(docs).collect())
+    assert removed == [(1, 40, 0), (1, 40, 0), (2, 41, 40), (3, 2, 0)]

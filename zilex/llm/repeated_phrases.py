@@ -5,9 +5,9 @@ window is filed under its anchor: the run of 8 words in it with the smallest has
 Equal windows have equal anchors, and neighbouring windows mostly share one, so a
 document is a short list of anchors, each with its passage: the windows filed under it.
 
-Only passages whose anchor recurs are looked at again. Equal passages are reduced to
-one phrase with its first place before they are shuffled, so a passage copied into
-many documents is no burden. Phrases meet by anchor; in every task, Aho-Corasick
+Only passages whose anchor recurs are looked at again. Of equal passages, known by their
+digests, only the first is spelled out, as a phrase, and its words are shuffled once, so a
+passage copied into many documents is no burden. Phrases meet by anchor; in every task, Aho-Corasick
 automata of their windows, each over a bounded number of phrases, find all places
 where phrases overlap. What they find is then applied to all documents.
 """
@@ -87,38 +87,51 @@ def _digests(hashes: np.ndarray, found: Passages) -> np.ndarray:
     return mix(total)
 
 
-def _wanted(found: Passages, recurring: pa.ListArray) -> np.ndarray:
-    """Whether each passage's anchor is in its text's list."""
-    text = np.repeat(np.arange(len(recurring)), recurring.value_lengths().fill_null(0).to_numpy())
-    listed = recurring.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
-    return np.isin(found.anchors + mix(found.text.astype(np.uint64)), listed + mix(text.astype(np.uint64)))
-
-
-def _passage_finder(with_phrase: bool):
-    """The passages of each text whose anchor is in its list of recurring ones; with
-    their words, joined by one space, on demand."""
-    fields = [pa.field(*f) for f in _PASSAGE] + [pa.field("phrase", pa.string())] * with_phrase
-
-    def find(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for texts, recurring in columns:
-            counts, found, phrases = [], [np.zeros((4, 0), np.int64)], []
-            for words in hash_words(texts, lower=False):
-                own = find_passages(words)
-                own = own.where(_wanted(own, recurring.slice(words.first, len(words.ends))))
-                counts.append(np.bincount(own.text, minlength=len(words.ends)))
-                begin = np.concatenate([[0], words.ends])[own.text]
-                digests = _digests(words.hashes, own).view(np.int64)
-                found.append(np.stack([own.anchors.view(np.int64), digests, own.first - begin, own.stop - own.first]))
-                if with_phrase:
-                    raw = words.data.tobytes()
-                    spans = zip(words.starts[own.first].tolist(), words.stops[own.stop - 1].tolist())
-                    phrases += [b" ".join(raw[a:b].split()) for a, b in spans]
-            arrays = [pa.array(x, f.type) for x, f in zip(np.hstack(found), fields)]
-            if with_phrase:
-                arrays.append(pa.array(phrases, pa.binary()).cast(pa.string()))
-            yield _lists(counts, pa.StructArray.from_arrays(arrays, fields=fields))
-
-    return F.arrow_udf(find, f"array<struct<anchor:bigint,digest:bigint,start:int,size:int{',phrase:string' * with_phrase}>>")
+def _wanted(keys: np.ndarray, found: Passages, listed: pa.ListArray) -> np.ndarray:
+    """Whether each passage's key is in its text's list."""
+    text = np.repeat(np.arange(len(listed)), listed.value_lengths().fill_null(0).to_numpy())
+    own = listed.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
+    return np.isin(keys + mix(found.text.astype(np.uint64)), own + mix(text.astype(np.uint64)))
+
+
+def _find_places(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    """The passages of each text whose anchor is in its list of recurring ones."""
+    fields = [pa.field(*f) for f in _PASSAGE]
+    for texts, recurring in columns:
+        counts, found = [], [np.zeros((4, 0), np.int64)]
+        for words in hash_words(texts, lower=False):
+            own = find_passages(words)
+            own = own.where(_wanted(own.anchors, own, recurring.slice(words.first, len(words.ends))))
+            counts.append(np.bincount(own.text, minlength=len(words.ends)))
+            begin = np.concatenate([[0], words.ends])[own.text]
+            digests = _digests(words.hashes, own).view(np.int64)
+            found.append(np.stack([own.anchors.view(np.int64), digests, own.first - begin, own.stop - own.first]))
+        arrays = [pa.array(x, f.type) for x, f in zip(np.hstack(found), fields)]
+        yield _lists(counts, pa.StructArray.from_arrays(arrays, fields=fields))
+
+
+def _find_phrases(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    """The passages of each text whose digest is in its list, each at its first place in
+    the text and with its words, joined by one space."""
+    fields = [pa.field(*f) for f in _PASSAGE] + [pa.field("phrase", pa.string())]
+    for texts, digests in columns:
+        counts, found, phrases = [], [np.zeros((4, 0), np.int64)], []
+        for words in hash_words(texts, lower=False):
+            own = find_passages(words)
+            keys = _digests(words.hashes, own)
+            first = np.zeros(len(keys), bool)
+            first[np.unique(keys + mix(own.text.astype(np.uint64)), return_index=True)[1]] = True
+            first &= _wanted(keys, own, digests.slice(words.first, len(words.ends)))
+            own, keys = own.where(first), keys[first]
+            counts.append(np.bincount(own.text, minlength=len(words.ends)))
+            begin = np.concatenate([[0], words.ends])[own.text]
+            found.append(np.stack([own.anchors.view(np.int64), keys.view(np.int64), own.first - begin, own.stop - own.first]))
+            raw = words.data.tobytes()
+            spans = zip(words.starts[own.first].tolist(), words.stops[own.stop - 1].tolist())
+            phrases += [b" ".join(raw[a:b].split()) for a, b in spans]
+        arrays = [pa.array(x, f.type) for x, f in zip(np.hstack(found), fields)]
+        arrays.append(pa.array(phrases, pa.binary()).cast(pa.string()))
+        yield _lists(counts, pa.StructArray.from_arrays(arrays, fields=fields))
 
 
 def _spell(number: int) -> str:
@@ -154,8 +167,9 @@ def _overlaps(phrases: list[tuple[int, int, int, int, str]]) -> Iterator[list[in
 
 
 def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs automata over phrases that arrive sorted by anchor."""
-    phrases, size, anchor = [], 0, None
+    """Runs automata over phrases that arrive sorted by anchor, digest and start. Rows with
+    equal ids may bring a phrase more than once; its first place counts."""
+    phrases, size, anchor, digest = [], 0, None, None
 
     def found() -> pa.RecordBatch:
         anchors, digests, docs, starts, _ = zip(*phrases)
@@ -165,10 +179,12 @@ def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for batch in batches:
         for row in zip(*(c.to_pylist() for c in batch.columns)):
+            if row[:2] == (anchor, digest):
+                continue
             if row[0] != anchor and size >= AUTOMATON_WORDS:
                 yield found()
                 phrases, size = [], 0
-            anchor = row[0]
+            anchor, digest = row[:2]
             phrases.append(row[:5])
             size += row[5]
     if phrases:
@@ -210,15 +226,15 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         .agg(F.collect_list("anchor").alias("anchors"))
     )
     suspects = texts.join(recurring, "id")
-    places = suspects.select("id", F.inline(_passage_finder(False)("text", "anchors")))
-    worded = suspects.select("id", F.inline(_passage_finder(True)("text", "anchors")))
-    phrases = worded.groupBy("anchor", "digest").agg(
-        F.min(F.struct("id", "start")).alias("first"), F.first("phrase").alias("phrase"), F.first("size").alias("size")
-    )
+    kind = "anchor:bigint,digest:bigint,start:int,size:int"
+    places = suspects.select("id", F.inline(F.arrow_udf(_find_places, f"array<struct<{kind}>>")("text", "anchors")))
+    first = places.groupBy("anchor", "digest").agg(F.min("id").alias("id"))
+    spelled = texts.join(first.groupBy("id").agg(F.collect_list("digest").alias("digests")), "id")
+    phrases = spelled.select("id", F.inline(F.arrow_udf(_find_phrases, f"array<struct<{kind},phrase:string>>")("text", "digests")))
     repeats = (
-        phrases.select("anchor", "digest", "first.id", "first.start", "phrase", "size")
+        phrases.select("anchor", "digest", "id", "start", "phrase", "size")
         .repartition("anchor")
-        .sortWithinPartitions("anchor")
+        .sortWithinPartitions("anchor", "digest", "start")
         .mapInArrow(_search, "anchor bigint, digest bigint, first_id bigint, first_start int, repeats array<int>")
     )
     at_first = (F.col("id") == F.col("first_id")) & (F.col("start") == F.col("first_start"))
