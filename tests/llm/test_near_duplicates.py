@@ -2,13 +2,21 @@
 
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.conftest import data_dir
 from zilex.llm.components import connected_components
-from zilex.llm.near_duplicates import drop_near_duplicates, group_near_duplicates, sketch
+from zilex.llm.near_duplicates import (
+    COUNTED_TOGETHER,
+    drop_near_duplicates,
+    group_near_duplicates,
+    often_together,
+    sketch,
+)
 
 
 def shingles(text):
@@ -116,3 +124,14 @@ def test_components_of_a_long_chain(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 101), (7, 7), (101, 100)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert found == {i: 0 for i in range(41)} | {100: 100, 101: 100}
+
+
+def test_frequent_tokens_are_counted_without_a_second_copy():
+    common = " ".join(f"c{i}" for i in range(14))
+    batches = [pa.array([f"{common} " + " ".join(f"w{n}x{i}" for i in range(10_000))]) for n in range(190)]
+    tracemalloc.start()
+    counted = [counts.tolist() for _, counts in often_together(iter(batches))]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert counted == [[190] * 10]
+    assert peak < 1.75 * 8 * COUNTED_TOGETHER

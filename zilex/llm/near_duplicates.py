@@ -98,25 +98,34 @@ class Frequencies:
         return shared, shingles[order[: least + shared - 1]]
 
 
-def _frequencies(docs: DataFrame, text_col: str) -> Frequencies:
-    def often(sets: list[np.ndarray]) -> pa.RecordBatch:
-        tokens = np.concatenate([np.zeros(0, np.uint64), *sets])
-        tokens.sort()
+def often_together(texts: Iterator[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Tokens that many sets among each few million tokens hold, and how many sets do."""
+    tokens, size = np.empty(COUNTED_TOGETHER, np.uint64), 0
+
+    def often() -> tuple[np.ndarray, np.ndarray]:
+        own = tokens[:size]
+        own.sort()
         later = FREQUENT_TOGETHER - 1
-        found = np.unique(tokens[later:][tokens[later:] == tokens[: len(tokens) - later]])
-        counts = np.searchsorted(tokens, found, "right") - np.searchsorted(tokens, found)
-        return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)], ["token", "n"])
+        found = np.unique(own[later:][own[later:] == own[: max(size - later, 0)]])
+        return found, np.searchsorted(own, found, "right") - np.searchsorted(own, found)
+
+    for batch in texts:
+        for shingles in shingle_sets(batch):
+            while len(shingles):
+                part = shingles[: len(tokens) - size]
+                tokens[size : size + len(part)] = part
+                size += len(part)
+                shingles = shingles[len(part) :]
+                if size == len(tokens):
+                    yield often()
+                    size = 0
+    yield often()
+
 
+def _frequencies(docs: DataFrame, text_col: str) -> Frequencies:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sets, size = [], 0
-        for batch in batches:
-            for shingles in shingle_sets(batch.column(0)):
-                sets.append(shingles)
-                size += len(shingles)
-                if size >= COUNTED_TOGETHER:
-                    yield often(sets)
-                    sets, size = [], 0
-        yield often(sets)
+        for tokens, counts in often_together(batch.column(0) for batch in batches):
+            yield pa.RecordBatch.from_arrays([pa.array(tokens.view(np.int64)), pa.array(counts)], ["token", "n"])
 
     top = (
         docs.select(text_col)
