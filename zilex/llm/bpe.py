@@ -13,7 +13,7 @@ import math
 import re
 import unicodedata
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -24,10 +24,8 @@ from pyspark.sql import functions as F
 
 from zilex.llm.sizes import limit_batches
 
-# Pieces of text whose ids a task remembers from one group of texts to the next.
+# Pieces of text whose ids a task remembers from one text to the next.
 REMEMBERED = 300_000
-# Characters of text whose new words are encoded together.
-TOGETHER = 1_000_000
 
 # What the tokenizer file's \s matches; Python's own \s also has U+001C to U+001F.
 _SPACE = re.compile("[\t-\r \x85\xa0  -     　]+")
@@ -44,7 +42,7 @@ def byte_letters() -> dict[int, str]:
 
 class Known:
     """Ids, as int32 bytes, that a task remembers: of normalised words, and of the pieces
-    between white space, which are thus normalised once and not in every group of texts."""
+    between white space, which are thus normalised once and not in every text."""
 
     def __init__(self):
         self.words: dict[str, bytes] = {}
@@ -152,7 +150,7 @@ class WordBpe:
     def _words(self, piece: str) -> list[str]:
         """The words of a piece of text without white space, in the vocabulary's letters."""
         if piece.isascii() and piece.isalpha():
-            return [piece.lower()]
+            return [piece if piece.islower() else piece.lower()]
         # Each character is lowered by itself, so a final sigma is not special.
         text = unicodedata.normalize("NFC", piece).replace("Σ", "σ").lower()
         words = self.word.findall(text)
@@ -173,23 +171,25 @@ class WordBpe:
             return [p for p in _SPACE.split(text) if p]
         return text.split()
 
-    def encode(self, texts: list[str], known: Known) -> list[bytes]:
+    def encode(self, texts: Iterable[str], known: Known) -> list[bytes]:
         """The ids of each text, as int32 bytes. ``known`` keeps those of pieces and words
-        for the next call."""
+        for the next text."""
+        return [self._encode_text(text, known) for text in texts]
+
+    def _encode_text(self, text: str, known: Known) -> bytes:
         if len(known.pieces) > REMEMBERED:
             known.pieces.clear()
             known.words.clear()
         if not known.pieces:
             known.pieces |= {token: array("i", [i]).tobytes() for token, i in self.special.items()}
-        sections = [self._sections(text) for text in texts]
-        words = {piece: self._words(piece) for piece in set().union(*sections).difference(known.pieces)}
-        new = {w for own in words.values() for w in own}.difference(known.words)
-        for word in new:
-            known.words[word] = array("i", self.encode_word(word)).tobytes()
-        for piece, own in words.items():
+        section = self._sections(text)
+        for piece in set(section).difference(known.pieces):
+            own = self._words(piece)
+            for word in own:
+                if word not in known.words:
+                    known.words[word] = array("i", self.encode_word(word)).tobytes()
             known.pieces[piece] = known.words[own[0]] if len(own) == 1 else b"".join([known.words[w] for w in own])
-        ids_of = known.pieces.__getitem__
-        return [b"".join(map(ids_of, section)) for section in sections]
+        return b"".join(map(known.pieces.__getitem__, section))
 
     def decode(self, ids: np.ndarray) -> str:
         return " ".join(self.tokens[ids])
@@ -200,19 +200,8 @@ def _model(tokenizer_json: str) -> WordBpe:
     return WordBpe(tokenizer_json)
 
 
-def _groups(batch: pa.Array) -> Iterator[list[str]]:
-    group, size = [], 0
-    for text in batch:
-        group.append(text.as_py() or "")
-        size += len(group[-1])
-        if size >= TOGETHER:
-            yield group
-            group, size = [], 0
-    yield group
-
-
 def _encode(model: WordBpe, texts: pa.Array, known: Known) -> pa.ListArray:
-    ids = [i for group in _groups(texts) for i in model.encode(group, known)]
+    ids = model.encode((text.as_py() or "" for text in texts), known)
     ends = np.cumsum([0, *(len(i) // 4 for i in ids)], dtype=np.int32)
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), np.int32)))
 
